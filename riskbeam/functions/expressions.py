@@ -56,7 +56,7 @@ def age_band(age: str | Column = S.AGE, splits: list[float] = S.AGE_SPLITS) -> C
 def is_integer_text(c: Column, bits: int = 32) -> Column:
     """True when the text is a signed integer that fits in ``bits`` bits."""
     target = "int" if bits == 32 else "bigint"
-    return c.rlike(INTEGER_PATTERN) & F.try_cast(c, target).isNotNull()
+    return c.rlike(INTEGER_PATTERN) & c.try_cast(target).isNotNull()
 
 
 def is_decimal_text(c: Column) -> Column:
