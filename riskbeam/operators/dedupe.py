@@ -37,11 +37,16 @@ def duplicate_report(apps: DataFrame, key: str = S.ID) -> DataFrame:
 
 
 def first_arrivals(requests: DataFrame) -> DataFrame:
-    """One row per request id at its earliest arrival; redeliveries differ only in received_at."""
+    """One row per request id: the row of its earliest arrival.
+
+    Redeliveries should differ only in received_at; taking the whole earliest
+    row keeps the first delivery even where a copy disagrees.
+    """
     others = [c for c in requests.columns if c not in ("request_id", "received_at")]
+    first = F.min_by(F.struct(*[F.col(c) for c in others]), F.col("received_at"))
     return requests.groupBy("request_id").agg(
-        F.min("received_at").alias("received_at"), *[F.any_value(c).alias(c) for c in others]
-    ).select(*requests.columns)
+        F.min("received_at").alias("received_at"), first.alias("_first")
+    ).select("request_id", "received_at", "_first.*").select(*requests.columns)
 
 
 def latest_requests(requests: DataFrame) -> DataFrame:
