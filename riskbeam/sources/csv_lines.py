@@ -89,8 +89,12 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     staged = lines.withColumns({
         "text": text,
         "crlf": raw.endswith("\r"),
-    }).withColumn("_r", raw_fields(F.col("text"))).withColumn("_f", F.transform("_r", unquote)).withColumn(
-        "n_fields", F.size("_f"))
+    })
+    # The field arrays come out of generators, so filters on the shape are evaluated over the
+    # arrays rather than rewritten into one copy of the split per reference.
+    staged = staged.select("*", F.inline(F.array(F.struct(raw_fields(F.col("text")).alias("_r")))))
+    staged = staged.select("*", F.inline(F.array(F.struct(F.transform("_r", unquote).alias("_f")))))
+    staged = staged.withColumn("n_fields", F.size("_f"))
 
     typed: dict[str, Column] = {}
     bad: list[Column] = []
