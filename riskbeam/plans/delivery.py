@@ -15,11 +15,9 @@ def parsed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def load_lines(spark: SparkSession, lines: DataFrame, out: str) -> DataFrame:
-    """Write the typed rows and the quarantine of a frame of lines under ``out``; return the typed table."""
-    parsed = csv_lines.parse_lines(lines)
-    csv_lines.quarantined(parsed).write.mode("overwrite").parquet(f"{out}/quarantine")
-    csv_lines.typed_rows(parsed).write.mode("overwrite").parquet(f"{out}/typed")
-    return spark.read.parquet(f"{out}/typed")
+    """Parse the lines once and write the typed rows and the quarantine under ``out``; return the typed rows."""
+    csv_lines.write_outcomes(csv_lines.parse_lines(lines), out)
+    return csv_lines.read_typed(spark, out)
 
 
 def load_application_csv(spark: SparkSession, root: str) -> DataFrame:

@@ -20,6 +20,7 @@ FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*+)'
 QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
 
 FIELD_COUNT = len(S.LAYOUT)
+KIND = {T.StringType: "string", T.IntegerType: "int", T.DoubleType: "double"}
 SHAPES = ["blank", "header", "too_few", "too_many", "bad_number", "well_formed"]
 
 
@@ -82,7 +83,7 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     """Lines with their shape, fields, first bad numeric column and typed layout values.
 
     Adds ``text`` (line without trailing CR), ``crlf``, ``n_fields``, ``shape``,
-    ``reason`` and the 37 layout columns (NULL unless the line is well formed).
+    ``reason`` and the 37 layout columns (meaningful only where the shape is ``well_formed``).
     """
     raw = F.col(value)
     text = without_trailing_cr(raw)
@@ -97,32 +98,39 @@ def parse_lines(lines: DataFrame, value: str = "value") -> DataFrame:
     staged = staged.withColumn("n_fields", F.size("_f"))
 
     typed: dict[str, Column] = {}
-    bad: list[Column] = []
     for i, (name, dtype) in enumerate(S.LAYOUT):
         field = F.get(F.col("_f"), i)
         if isinstance(dtype, T.StringType):
             written = F.get(F.col("_r"), i)
             typed[name] = F.when(written == F.lit(""), F.lit(None).cast("string")).otherwise(field)
         else:
-            v, ok = numeric_field(field, dtype)
-            typed[name] = v
-            bad.append(F.when(~ok, F.lit(name)))
-    first_bad = F.coalesce(*bad)
+            typed[name] = numeric_field(field, dtype)[0]
+    # The first numeric field that does not parse, found with one lambda over the fields.
+    kinds = F.array(*[F.lit(KIND[type(t)]) for _, t in S.LAYOUT])
+    names = F.array(*[F.lit(n) for n in S.LAYOUT_COLUMNS])
+
+    def bad_name(x: Column, i: Column) -> Column:
+        kind = F.get(kinds, i)
+        ok = F.when(kind == F.lit("int"), numeric_field(x, T.IntegerType())[1]).when(
+            kind == F.lit("double"), numeric_field(x, T.DoubleType())[1]).otherwise(F.lit(True))
+        return F.when(~ok, F.get(names, i))
+
+    first_bad = F.get(F.array_compact(F.transform(F.col("_f"), bad_name)), 0)
     shape = (
         F.when(F.col("text") == F.lit(""), F.lit("blank"))
         .when(F.get(F.col("_f"), 0) == F.lit("TARGET"), F.lit("header"))
         .when(F.col("n_fields") < FIELD_COUNT, F.lit("too_few"))
         .when(F.col("n_fields") > FIELD_COUNT, F.lit("too_many"))
-        .when(first_bad.isNotNull(), F.lit("bad_number"))
+        .when(F.col("_bad").isNotNull(), F.lit("bad_number"))
         .otherwise(F.lit("well_formed"))
     )
+    staged = staged.select("*", F.inline(F.array(F.struct(first_bad.alias("_bad")))))
     staged = staged.withColumn("shape", shape).withColumn(
         "reason",
-        F.when(F.col("shape") == "bad_number", F.concat(F.lit("bad_number:"), first_bad))
+        F.when(F.col("shape") == "bad_number", F.concat(F.lit("bad_number:"), F.col("_bad")))
         .when(F.col("shape").isin("too_few", "too_many"), F.col("shape")),
     )
-    good = F.col("shape") == F.lit("well_formed")
-    return staged.withColumns({n: F.when(good, c) for n, c in typed.items()})
+    return staged.withColumns(typed)
 
 
 def typed_rows(parsed: DataFrame, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
@@ -135,6 +143,31 @@ def quarantined(parsed: DataFrame, keys: list[str] = ("file_name", "line_no")) -
     return parsed.filter(F.col("reason").isNotNull()).select(*keys, "text", "reason")
 
 
+def split_outcomes(parsed: DataFrame, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
+    """Typed and quarantined lines in one frame, told apart by ``outcome``; blank and header lines dropped.
+
+    Writing this once, partitioned by ``outcome``, stores the typed table and
+    the quarantine from a single parse of the lines.
+    """
+    outcome = F.when(F.col("shape") == "well_formed", F.lit("typed")).when(F.col("reason").isNotNull(),
+                                                                          F.lit("quarantine"))
+    return parsed.withColumn("outcome", outcome).filter(F.col("outcome").isNotNull()).select(
+        *keys, *S.LAYOUT_COLUMNS, F.when(F.col("reason").isNotNull(), F.col("text")).alias("text"), "reason",
+        "outcome")
+
+
+def write_outcomes(parsed: DataFrame, path: str) -> None:
+    split_outcomes(parsed).write.mode("overwrite").partitionBy("outcome").parquet(path)
+
+
+def read_typed(spark: SparkSession, path: str, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
+    return spark.read.parquet(f"{path}/outcome=typed").select(*keys, *S.LAYOUT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
+    return spark.read.parquet(f"{path}/outcome=quarantine").select(*keys, "text", "reason")
+
+
 def shape_report(parsed: DataFrame) -> DataFrame:
     """Per file: lines, one count per shape and lines that ended in a carriage return."""
     return parsed.groupBy("file_name").agg(

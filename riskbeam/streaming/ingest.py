@@ -3,8 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskbeam import schema as S
+
 from riskbeam.sources import csv_lines
 from riskbeam.streaming.common import read_landing, read_output, run_until_drained
 
@@ -19,14 +22,16 @@ def ingest_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, f
     """Append the typed rows of newly landed line files to ``out/typed`` and their malformed lines to
     ``out/quarantine``; each file is processed exactly once across restarts."""
     def build(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
-        parsed = csv_lines.parse_lines(batch)
-        return {"typed": csv_lines.typed_rows(parsed), "quarantine": csv_lines.quarantined(parsed)}
+        return {"lines": csv_lines.split_outcomes(csv_lines.parse_lines(batch))}
     return run_until_drained(read_landing(spark, landing, LINE_SCHEMA, files_per_trigger), out, checkpoint, build)
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
-    return read_output(spark, out, "typed").drop("batch")
+    """The typed table: every well-formed line ingested so far."""
+    lines = read_output(spark, out, "lines")
+    return lines.filter(F.col("outcome") == "typed").select("file_name", "line_no", *S.LAYOUT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
-    return read_output(spark, out, "quarantine").drop("batch")
+    lines = read_output(spark, out, "lines")
+    return lines.filter(F.col("outcome") == "quarantine").select("file_name", "line_no", "text", "reason")
