@@ -31,9 +31,19 @@ def training_reasons(target: str = S.TARGET) -> Column:
     return F.array_compact(F.array(*checks))
 
 
+def usable_condition(target: str = S.TARGET) -> Column:
+    """True for a row the model can train on: a known 0/1 label and every input and derived column defined."""
+    cond = F.col(target).isin(0, 1)
+    for c in S.MODEL_INPUT_COLUMNS:
+        cond = cond & F.col(c).isNotNull()
+    birth = F.col("DAYS_BIRTH")
+    return (cond & (birth >= S.DAYS_BIRTH_MIN) & (birth < S.DAYS_BIRTH_MAX)
+            & (F.col("AMT_INCOME_TOTAL") != 0) & (F.col("AMT_CREDIT") != 0))
+
+
 def usable(df: DataFrame) -> DataFrame:
-    """Rows the model can train on: a known 0/1 label and every input and derived column defined."""
-    return df.filter(F.size(training_reasons()) == 0)
+    """Rows the model can train on."""
+    return df.filter(usable_condition())
 
 
 def unusable(df: DataFrame, key: str = S.ID) -> DataFrame:

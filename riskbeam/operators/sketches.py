@@ -33,8 +33,11 @@ def grouped_quantiles(df: DataFrame, by: str, value: Column, probabilities: list
         F.count(value).alias("n"), F.percentile_approx(value, probabilities, accuracy).alias("q"))
 
 
-def distinct_estimates(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.01) -> DataFrame:
-    """Estimated number of distinct non-NULL values of every column, in one pass."""
+def distinct_estimates(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
+    """Estimated number of distinct non-NULL values of every column, in one pass.
+
+    A relative standard deviation of 2% puts a 10% error five deviations away.
+    """
     cols = cols or df.columns
     one = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
     rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("distinct_estimate")) for c in cols])

@@ -36,8 +36,11 @@ CV_TOLERANCE = 1e-6
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Usable labelled applications: each once, 0/1 label, every input and engineered column defined."""
-    return quality.usable(clean_applications(spark, root))
+    """Usable labelled applications: each once, 0/1 label, every input and engineered column defined.
+
+    The usability check is a row filter, so it runs before the deduplicating shuffle.
+    """
+    return clean_applications(spark, root, quality.usable_condition())
 
 
 def model_folder(spark: SparkSession, root: str, name: str) -> str:

@@ -6,7 +6,7 @@ repeated application once, and returns a lazy DataFrame.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam import schema as S
@@ -15,9 +15,15 @@ from riskbeam.operators import dedupe, features, profiling
 from riskbeam.sources import tables
 
 
-def clean_applications(spark: SparkSession, root: str) -> DataFrame:
-    """Labelled applications with each repeated row kept once."""
-    return dedupe.dedupe_applications(tables.applications(spark, root))
+def clean_applications(spark: SparkSession, root: str, where: Column | None = None) -> DataFrame:
+    """Labelled applications with each repeated row kept once.
+
+    A repeated application id is an exact copy of its row, so a row filter
+    gives the same rows before or after deduplication; applying ``where`` first
+    lets Parquet skip data and shrinks the deduplicating shuffle.
+    """
+    apps = tables.applications(spark, root)
+    return dedupe.dedupe_applications(apps if where is None else apps.filter(where))
 
 
 def with_age_band(df: DataFrame) -> DataFrame:
@@ -66,7 +72,7 @@ def numeric_profile_all_columns(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_by_target(spark: SparkSession, root: str) -> DataFrame:
     """Summaries of the 27 numeric columns other than TARGET, per class 0 and 1."""
-    apps = clean_applications(spark, root).filter(F.col(S.TARGET).isin(0, 1))
+    apps = clean_applications(spark, root, F.col(S.TARGET).isin(0, 1))
     cols = [c for c in S.NUMERIC_COLUMNS if c != S.TARGET]
     return profiling.describe_by_class(apps, cols)
 
@@ -78,7 +84,8 @@ def sentinel_count(spark: SparkSession, root: str) -> DataFrame:
 
 def sentinel_default_rate(spark: SparkSession, root: str) -> DataFrame:
     """Default rate of the sentinel cohort against the others."""
-    return profiling.sentinel_default_rate(clean_applications(spark, root))
+    known = F.col("DAYS_EMPLOYED").isNotNull() & F.col(S.TARGET).isNotNull()
+    return profiling.sentinel_default_rate(clean_applications(spark, root, known))
 
 
 def sentinel_share_by_income_type(spark: SparkSession, root: str) -> DataFrame:
@@ -88,13 +95,13 @@ def sentinel_share_by_income_type(spark: SparkSession, root: str) -> DataFrame:
 
 def age_band_target_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Applications by age band (NULL its own band) and target, one column per target."""
-    apps = with_age_band(clean_applications(spark, root)).filter(F.col(S.TARGET).isNotNull())
+    apps = with_age_band(clean_applications(spark, root, F.col(S.TARGET).isNotNull()))
     return profiling.pivot_counts(apps, S.AGE_BAND, S.TARGET, [0, 1])
 
 
 def age_band_default_rate(spark: SparkSession, root: str) -> DataFrame:
     """Default rate and share of applications per age band."""
-    apps = with_age_band(clean_applications(spark, root)).filter(F.col(S.TARGET).isNotNull())
+    apps = with_age_band(clean_applications(spark, root, F.col(S.TARGET).isNotNull()))
     return profiling.band_default_rate(apps)
 
 
@@ -103,7 +110,7 @@ RATE_COLUMNS = S.TEXT_COLUMNS + ["CNT_CHILDREN", "REGION_RATING_CLIENT", "REGION
 
 def default_rate_by_category(spark: SparkSession, root: str) -> DataFrame:
     """Default rate of every value of the text columns, three small integer columns and the age band."""
-    apps = with_age_band(clean_applications(spark, root)).filter(F.col(S.TARGET).isNotNull())
+    apps = with_age_band(clean_applications(spark, root, F.col(S.TARGET).isNotNull()))
     return profiling.default_rate_by_value(apps, RATE_COLUMNS)
 
 

@@ -110,3 +110,13 @@ def test_reasons_on_edge_rows(spark):
     got = {r.application_id: list(r.reasons) for r in quality.unusable(df).collect()}
     assert got == {2: ["target"], 3: ["zero_birth", "zero_credit"],
                    4: ["target", "null:CODE_GENDER", "age_range"]}
+
+
+def test_usable_rows_are_exactly_the_unlisted(spark, odd):
+    from riskbeam.plans import modeling
+    from riskbeam.plans.study import clean_applications
+    quarantined = {r.application_id for r in P.quarantine_invalid_applications(spark, odd).collect()}
+    usable = {r.application_id for r in modeling.training_rows(spark, odd).collect()}
+    everyone = {r.application_id for r in clean_applications(spark, odd).select(S.ID).collect()}
+    assert usable.isdisjoint(quarantined)
+    assert usable | quarantined == everyone
