@@ -6,6 +6,7 @@ is the number of distinct category values, not the number of rows.
 
 from __future__ import annotations
 
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -43,3 +44,33 @@ def assembler_inputs() -> list[str]:
     raw = [REPAIRED_DAYS_EMPLOYED if c == "DAYS_EMPLOYED" else c for c in S.RAW_NUMERIC_FEATURES]
     return raw + [f"{c}_Index" for c in S.INDEXED_COLUMNS] + [f"{c}_Vec" for c in S.ONE_HOT_COLUMNS] + list(
         S.DERIVED_FEATURES)
+
+
+def index_categories(df: DataFrame, cols: list[str] = S.ENCODED_COLUMNS, handle_invalid: str = "error"):
+    """Code string columns as ``<col>_Index``, 0 for the most frequent value; returns (frame, fitted indexer).
+
+    One multi-column indexer counts all columns in a single pass.
+    """
+    model = StringIndexer(inputCols=cols, outputCols=[f"{c}_Index" for c in cols], stringOrderType="frequencyDesc",
+                          handleInvalid=handle_invalid).fit(df)
+    return model.transform(df), model
+
+
+def one_hot(df: DataFrame, cols: list[str] = S.ONE_HOT_COLUMNS, drop_last: bool = True):
+    """One-hot vectors ``<col>_Vec`` of indexed columns; with ``drop_last`` the rarest value is all zeros."""
+    model = OneHotEncoder(inputCols=[f"{c}_Index" for c in cols], outputCols=[f"{c}_Vec" for c in cols],
+                          dropLast=drop_last).fit(df)
+    return model.transform(df), model
+
+
+def bucketize(df: DataFrame, col: str = S.AGE, splits: list[float] = S.AGE_SPLITS, out: str = S.AGE_BAND,
+              handle_invalid: str = "error") -> DataFrame:
+    """Band index of ``col`` by ``splits`` (last band closed) with Spark's bucketizer."""
+    return Bucketizer(inputCol=col, outputCol=out, splits=splits, handleInvalid=handle_invalid).transform(df)
+
+
+def assemble_features(df: DataFrame, cols: list[str] | None = None, out: str = "features",
+                      handle_invalid: str = "error") -> DataFrame:
+    """Concatenate numeric, Boolean and vector columns into one vector; a Boolean becomes 0 or 1."""
+    return VectorAssembler(inputCols=cols or assembler_inputs(), outputCol=out,
+                           handleInvalid=handle_invalid).transform(df)

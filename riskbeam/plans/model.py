@@ -91,6 +91,22 @@ def fit(train: DataFrame, reg_param: float = S.DEFAULT_REG_PARAM, threshold: flo
         rows.unpersist()
 
 
+def fit_logistic(df: DataFrame, max_iter: int = MAX_ITER, reg_param: float = S.DEFAULT_REG_PARAM,
+                 elastic_net: float = S.ELASTIC_NET_PARAM, threshold: float = S.DEFAULT_THRESHOLD,
+                 tol: float = TOLERANCE) -> LogisticRegressionModel:
+    """Fit the elastic-net logistic regression alone on a frame with ``features`` and ``label``."""
+    lr = classifier(reg_param, threshold, max_iter, tol)
+    lr.setElasticNetParam(elastic_net)
+    return lr.fit(df)
+
+
+def coefficients_table(model: PipelineModel):
+    """(slot, feature, coefficient) rows of a fitted pipeline, the intercept as slot -1."""
+    lr = classifier_of(model)
+    rows = [(-1, "(intercept)", float(lr.intercept))]
+    return rows + [(i, n, float(w)) for i, (n, w) in enumerate(zip(feature_names(model), lr.coefficients.toArray()))]
+
+
 def indexer_of(model: PipelineModel) -> StringIndexerModel:
     return next(s for s in model.stages if isinstance(s, StringIndexerModel))
 

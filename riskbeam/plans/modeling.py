@@ -92,11 +92,7 @@ def train_weak_penalty_model(spark: SparkSession, root: str) -> DataFrame:
 
 def model_coefficients(spark: SparkSession, root: str) -> DataFrame:
     """Coefficient of every named slot of the default model, and its intercept as slot -1."""
-    fitted = default_model(spark, root)
-    lr = M.classifier_of(fitted)
-    names = M.feature_names(fitted)
-    rows = [(-1, "(intercept)", float(lr.intercept))]
-    rows += [(i, n, float(w)) for i, (n, w) in enumerate(zip(names, lr.coefficients.toArray()))]
+    rows = M.coefficients_table(default_model(spark, root))
     return spark.createDataFrame(rows, "slot int, feature string, coefficient double")
 
 

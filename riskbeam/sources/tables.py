@@ -33,3 +33,9 @@ def requests(spark: SparkSession, root: str) -> DataFrame:
 
 def outcomes(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, OUTCOMES)
+
+
+def sql_view(df: DataFrame, name: str, query: str) -> DataFrame:
+    """Expose a frame to SQL under ``name`` and run ``query`` against it."""
+    df.createOrReplaceTempView(name)
+    return df.sparkSession.sql(query)

@@ -94,3 +94,38 @@ def test_default_rate_by_value_keeps_null_and_numbers_as_text(spark):
     got = {(r.column_name, r.value): (r.applications, r.defaults) for r in
            profiling.default_rate_by_value(df, ["c", "n"]).collect()}
     assert got == {("c", "x"): (2, 1), ("c", None): (1, 0), ("n", "1"): (2, 1), ("n", "2"): (1, 0)}
+
+
+def test_single_binary_feature_gives_log_odds_ratio(spark):
+    import math
+
+    from riskbeam.operators.encoding import assemble_features
+    from riskbeam.plans.model import fit_logistic
+    # Made-up rows: with x = 1, three defaults in four; with x = 0, one default in five.
+    rows = [(1.0, 1.0)] * 3 + [(1.0, 0.0)] + [(0.0, 1.0)] + [(0.0, 0.0)] * 4
+    df = assemble_features(spark.createDataFrame(rows, "x double, label double"), ["x"])
+    lr = fit_logistic(df, reg_param=0.0, tol=1e-12, max_iter=500)
+    assert lr.coefficients[0] == pytest.approx(math.log(3 / 1) - math.log(1 / 4), abs=1e-6)
+    assert lr.intercept == pytest.approx(math.log(1 / 4), abs=1e-6)
+
+
+def test_working_set_and_view(spark):
+    from riskbeam.sources.tables import sql_view
+    df = spark.range(100).withColumn("v", F.col("id") % 7)
+    first = features.working_set(df, 5, ["id"]).collect()
+    assert [r.id for r in first] == [0, 1, 2, 3, 4]
+    assert features.working_set(df, 10).count() == 10
+    assert features.working_set(df).count() == 100
+    got = sql_view(df, "numbers_view", "SELECT count(*) AS n FROM (SELECT v FROM numbers_view GROUP BY v) t")
+    assert got.first().n == 7
+
+
+def test_bucketizer_rejects_out_of_range(spark):
+    from pyspark.errors import PySparkException
+    from pyspark.errors.exceptions.captured import CapturedException
+
+    from riskbeam.operators.encoding import bucketize
+    ok = bucketize(spark.createDataFrame([(0.0,), (25.0,), (100.0,)], "AGE double")).collect()
+    assert [r.age_band for r in ok] == [0.0, 1.0, 3.0]
+    with pytest.raises((CapturedException, PySparkException, Exception)):
+        bucketize(spark.createDataFrame([(100.1,)], "AGE double")).collect()
