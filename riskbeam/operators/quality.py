@@ -37,8 +37,9 @@ def usable_condition(target: str = S.TARGET) -> Column:
     for c in S.MODEL_INPUT_COLUMNS:
         cond = cond & F.col(c).isNotNull()
     birth = F.col("DAYS_BIRTH")
-    return (cond & (birth >= S.DAYS_BIRTH_MIN) & (birth < S.DAYS_BIRTH_MAX)
+    cond = (cond & (birth >= S.DAYS_BIRTH_MIN) & (birth < S.DAYS_BIRTH_MAX)
             & (F.col("AMT_INCOME_TOTAL") != 0) & (F.col("AMT_CREDIT") != 0))
+    return F.coalesce(cond, F.lit(False))
 
 
 def usable(df: DataFrame) -> DataFrame:

@@ -48,13 +48,24 @@ def model_folder(spark: SparkSession, root: str, name: str) -> str:
     return f"{workspace.shared_root(spark)}/riskbeam/models/{name}/{key}"
 
 
-def train_and_save(spark: SparkSession, root: str, name: str, reg_param: float, threshold: float) -> PipelineModel:
-    """Quarantine unusable rows, fit on the usable ones and save the pipeline, replacing any earlier one."""
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Unusable applications with their reasons; the check runs before the deduplicating shuffle."""
+    return quality.unusable(clean_applications(spark, root, ~quality.usable_condition()))
+
+
+def train_and_save(spark: SparkSession, root: str, name: str, reg_param: float,
+                   threshold: float) -> tuple[PipelineModel, DataFrame]:
+    """Quarantine unusable rows, fit on the usable ones and save the pipeline, replacing any earlier one.
+
+    The usable rows are written to the shared checkpoint folder once, so the
+    fit and the scoring of the same rows read them instead of deduplicating again.
+    """
     out = workspace.job_folder(spark, f"{name}_quarantine", root)
-    quality.unusable(clean_applications(spark, root)).write.mode("overwrite").parquet(out)
-    fitted = M.fit(training_rows(spark, root), reg_param=reg_param, threshold=threshold)
+    quarantine_rows(spark, root).write.mode("overwrite").parquet(out)
+    rows = workspace.cut_lineage(training_rows(spark, root))
+    fitted = M.fit(rows, reg_param=reg_param, threshold=threshold)
     M.save(fitted, model_folder(spark, root, name))
-    return fitted
+    return fitted, rows
 
 
 def saved_model(spark: SparkSession, root: str, name: str, reg_param: float, threshold: float) -> PipelineModel:
@@ -62,7 +73,7 @@ def saved_model(spark: SparkSession, root: str, name: str, reg_param: float, thr
     path = model_folder(spark, root, name)
     if workspace.path_exists(spark, f"{path}/metadata"):
         return M.load(path)
-    return train_and_save(spark, root, name, reg_param, threshold)
+    return train_and_save(spark, root, name, reg_param, threshold)[0]
 
 
 def default_model(spark: SparkSession, root: str) -> PipelineModel:
@@ -80,14 +91,14 @@ def training_scores(fitted: PipelineModel, rows: DataFrame) -> DataFrame:
 
 def train_default_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the default-penalty model; each usable application's probability and prediction."""
-    fitted = train_and_save(spark, root, "default", S.DEFAULT_REG_PARAM, S.DEFAULT_THRESHOLD)
-    return training_scores(fitted, training_rows(spark, root))
+    fitted, rows = train_and_save(spark, root, "default", S.DEFAULT_REG_PARAM, S.DEFAULT_THRESHOLD)
+    return training_scores(fitted, rows)
 
 
 def train_weak_penalty_model(spark: SparkSession, root: str) -> DataFrame:
     """Fit and save the weakly penalized model with the low threshold; training scores."""
-    fitted = train_and_save(spark, root, "weak_penalty", S.WEAK_REG_PARAM, S.WEAK_THRESHOLD)
-    return training_scores(fitted, training_rows(spark, root))
+    fitted, rows = train_and_save(spark, root, "weak_penalty", S.WEAK_REG_PARAM, S.WEAK_THRESHOLD)
+    return training_scores(fitted, rows)
 
 
 def model_coefficients(spark: SparkSession, root: str) -> DataFrame:

@@ -31,7 +31,8 @@ def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_invalid_applications(spark: SparkSession, root: str) -> DataFrame:
     """Write the applications the model cannot use, with every reason in check order."""
     out = workspace.job_folder(spark, "quarantine_invalid_applications", root)
-    quality.unusable(clean_applications(spark, root)).write.mode("overwrite").parquet(out)
+    quality.unusable(clean_applications(spark, root, ~quality.usable_condition())).write.mode(
+        "overwrite").parquet(out)
     return spark.read.parquet(out)
 
 
