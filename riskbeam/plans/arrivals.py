@@ -14,9 +14,19 @@ LATE_SECONDS = 3600
 DELAY_PROBABILITIES = [0.5, 0.9, 0.99, 0.999]
 
 
-def first_arrivals(spark: SparkSession, root: str) -> DataFrame:
-    """Every request once, at its first arrival."""
-    return dedupe.first_arrivals(tables.requests(spark, root))
+KEY_COLUMNS = ["request_id", "application_id", "submitted_at", "received_at", "channel"]
+
+
+def first_arrivals(spark: SparkSession, root: str, cols: list[str] | None = None) -> DataFrame:
+    """Every request once, at its first arrival; ``cols`` narrows the columns read and shuffled.
+
+    The earliest delivery is picked as a whole row, which Catalyst cannot
+    prune afterwards, so callers name the columns they need up front.
+    """
+    requests = tables.requests(spark, root)
+    if cols is not None:
+        requests = requests.select(*dict.fromkeys(["request_id", "received_at", *cols]))
+    return dedupe.first_arrivals(requests)
 
 
 def dedupe_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
@@ -28,7 +38,7 @@ def dedupe_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def latest_request_per_application(spark: SparkSession, root: str) -> DataFrame:
     """The current request of each application and how many requests it has."""
-    return dedupe.latest_requests(first_arrivals(spark, root))
+    return dedupe.latest_requests(first_arrivals(spark, root, KEY_COLUMNS))
 
 
 def latest_outcome_per_application(spark: SparkSession, root: str) -> DataFrame:
@@ -38,7 +48,7 @@ def latest_outcome_per_application(spark: SparkSession, root: str) -> DataFrame:
 
 def late_request_report(spark: SparkSession, root: str) -> DataFrame:
     """Requests first received more than an hour after submission."""
-    first = first_arrivals(spark, root)
+    first = first_arrivals(spark, root, KEY_COLUMNS)
     late = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) > F.lit(LATE_SECONDS * 1_000_000)
     return first.filter(late).select(
         "request_id", "application_id", "submitted_at", "received_at",
@@ -47,7 +57,7 @@ def late_request_report(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_arrival_delay_quantiles(spark: SparkSession, root: str) -> DataFrame:
     """Approximate delay quantiles per channel, rank error within 1/10000 of the channel's rows."""
-    first = first_arrivals(spark, root)
+    first = first_arrivals(spark, root, KEY_COLUMNS)
     delay = (F.unix_micros("received_at") - F.unix_micros("submitted_at")) / F.lit(1e6)
     q = sketches.grouped_quantiles(first.withColumn("delay", delay), "channel", F.col("delay"),
                                    DELAY_PROBABILITIES, accuracy=20000)

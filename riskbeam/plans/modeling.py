@@ -19,7 +19,7 @@ from riskbeam import workspace
 from riskbeam.functions.expressions import utc_day
 from riskbeam.operators import dedupe, encoding, evaluation, features, quality
 from riskbeam.plans import model as M
-from riskbeam.plans.arrivals import current_outcomes_with_requests
+from riskbeam.plans.arrivals import current_outcomes_with_requests, first_arrivals
 from riskbeam.plans.preparation import USABLE_APPS_SQL
 from riskbeam.plans.study import clean_applications
 from riskbeam.sources import tables
@@ -363,7 +363,7 @@ def weak_request_scores(spark: SparkSession, root: str) -> DataFrame:
     after them plan over a table rather than the whole scoring pipeline.
     """
     scores = score_requests_weak_batch(spark, root).filter(F.col("probability").isNotNull())
-    requests = dedupe.first_arrivals(tables.requests(spark, root)).select("request_id", "submitted_at")
+    requests = first_arrivals(spark, root, ["submitted_at"]).select("request_id", "submitted_at")
     return scores.join(requests, "request_id")
 
 
@@ -405,7 +405,7 @@ def known_categories(spark: SparkSession, root: str) -> DataFrame:
 
 def unseen_categories_in_requests(spark: SparkSession, root: str) -> DataFrame:
     """Request category values the model never saw, with how many requests carry them."""
-    requests = dedupe.first_arrivals(tables.requests(spark, root))
+    requests = first_arrivals(spark, root, ["submitted_at", *S.ENCODED_COLUMNS])
     pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("value"))
                                 for c in S.ENCODED_COLUMNS]))
     values = requests.select("submitted_at", pairs.alias("p")).select("submitted_at", "p.*").filter(
@@ -417,7 +417,7 @@ def unseen_categories_in_requests(spark: SparkSession, root: str) -> DataFrame:
 
 def request_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
     """Daily requests, incomplete requests, sentinel requests and requests with never-seen categories."""
-    requests = dedupe.first_arrivals(tables.requests(spark, root))
+    requests = first_arrivals(spark, root, ["submitted_at", *S.MODEL_INPUT_COLUMNS])
     known = {}
     for r in known_categories(spark, root).collect():
         known.setdefault(r.column_name, []).append(r.value)

@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from riskbeam import schema as S
 from riskbeam import workspace
-from riskbeam.operators import dedupe, features, quality, sketches
+from riskbeam.operators import features, quality, sketches
+from riskbeam.plans.arrivals import first_arrivals
 from riskbeam.plans.study import _APPS, clean_applications
 from riskbeam.sources import tables
 
@@ -40,7 +41,7 @@ def category_variant_report(spark: SparkSession, root: str) -> DataFrame:
     """Category values of both tables that differ only in case, spacing or Unicode form."""
     frames = {
         "loan_applications": clean_applications(spark, root),
-        "scoring_requests": dedupe.first_arrivals(tables.requests(spark, root)),
+        "scoring_requests": first_arrivals(spark, root, S.TEXT_COLUMNS),
     }
     return quality.spelling_variants(frames, S.TEXT_COLUMNS).select(
         "table_name", "column_name", "normalized", "spellings", "rows", "top_spelling")
