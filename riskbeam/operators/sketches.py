@@ -36,9 +36,17 @@ def grouped_quantiles(df: DataFrame, by: str, value: Column, probabilities: list
 def distinct_estimates(df: DataFrame, cols: list[str] | None = None, rsd: float = 0.02) -> DataFrame:
     """Estimated number of distinct non-NULL values of every column, in one pass.
 
-    A relative standard deviation of 2% puts a 10% error five deviations away.
+    Each value is hashed to 64 bits and the (column, hash) pairs feed one
+    HyperLogLog++ sketch per column as a grouped aggregation, which keeps one
+    small sketch per group instead of a very wide row of sketches.  A relative
+    standard deviation of 2% puts a 10% error five deviations away.
     """
     cols = cols or df.columns
-    one = df.agg(*[F.approx_count_distinct(c, rsd).alias(c) for c in cols])
-    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("distinct_estimate")) for c in cols])
-    return one.select(F.inline(rows))
+    pairs = F.explode(F.array(*[
+        F.struct(F.lit(c).alias("column_name"), F.when(F.col(c).isNotNull(), F.xxhash64(F.col(c))).alias("h"))
+        for c in cols]))
+    hashed = df.select(pairs.alias("p")).select("p.*")
+    counted = hashed.groupBy("column_name").agg(F.approx_count_distinct("h", rsd).alias("distinct_estimate"))
+    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column_name string")
+    return names.join(F.broadcast(counted), "column_name", "left").select(
+        "column_name", F.coalesce(F.col("distinct_estimate"), F.lit(0)).alias("distinct_estimate"))

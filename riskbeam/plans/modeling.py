@@ -247,20 +247,24 @@ def feature_correlation_matrix(spark: SparkSession, root: str) -> DataFrame:
 def regularization_path(spark: SparkSession, root: str) -> DataFrame:
     """Sparsity, intercept, accuracy and ROC area of the model at each penalty.
 
-    Features are encoded once and persisted; only the classifier is refitted.
+    Features are encoded once and persisted; only the classifier is refitted,
+    and the fits run concurrently, each submitting its own Spark jobs.
     """
     _, out = encoded(spark, root)
     data = out.withColumn("label", F.col(S.TARGET).cast("double")).select("features", "label").persist(
         StorageLevel.MEMORY_AND_DISK)
+
+    def point(p: float):
+        lr = M.classifier(reg_param=p, threshold=S.DEFAULT_THRESHOLD).fit(data)
+        scored = M.probability_of_default(lr.transform(data))
+        acc = evaluation.accuracy(scored).first()["accuracy"]
+        auc = evaluation.roc_auc(scored)
+        nonzero = int(sum(1 for w in lr.coefficients.toArray() if w != 0.0))
+        return float(p), nonzero, float(lr.intercept), acc, auc
+
     try:
-        rows = []
-        for p in REG_PATH:
-            lr = M.classifier(reg_param=p, threshold=S.DEFAULT_THRESHOLD).fit(data)
-            scored = M.probability_of_default(lr.transform(data))
-            acc = evaluation.accuracy(scored).first()["accuracy"]
-            auc = evaluation.roc_auc(scored)
-            nonzero = int(sum(1 for w in lr.coefficients.toArray() if w != 0.0))
-            rows.append((float(p), nonzero, float(lr.intercept), acc, auc))
+        with ThreadPoolExecutor(max_workers=len(REG_PATH)) as pool:
+            rows = list(pool.map(point, REG_PATH))
     finally:
         data.unpersist()
     return spark.createDataFrame(rows, "reg_param double, nonzero int, intercept double, accuracy double, auc double")
