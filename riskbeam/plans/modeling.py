@@ -414,9 +414,11 @@ def unseen_categories_in_requests(spark: SparkSession, root: str) -> DataFrame:
                                 for c in S.ENCODED_COLUMNS]))
     values = requests.select("submitted_at", pairs.alias("p")).select("submitted_at", "p.*").filter(
         F.col("value").isNotNull())
-    unseen = values.join(known_categories(spark, root), ["column_name", "value"], "left_anti")
-    return unseen.groupBy("column_name", "value").agg(
+    # Count each stored value first: the anti-join then sees one row per distinct value,
+    # however many requests carry a frequent one.
+    counted = values.groupBy("column_name", "value").agg(
         F.count(F.lit(1)).alias("requests"), F.min("submitted_at").alias("first_submitted"))
+    return counted.join(known_categories(spark, root), ["column_name", "value"], "left_anti")
 
 
 def request_quality_by_day(spark: SparkSession, root: str) -> DataFrame:
