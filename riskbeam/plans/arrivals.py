@@ -32,7 +32,7 @@ def first_arrivals(spark: SparkSession, root: str, cols: list[str] | None = None
 def dedupe_scoring_requests(spark: SparkSession, root: str) -> DataFrame:
     """Write each request once, at its earliest received_at, with all columns; return its key columns."""
     out = workspace.job_folder(spark, "dedupe_scoring_requests", root)
-    first_arrivals(spark, root).write.mode("overwrite").parquet(out)
+    first_arrivals(spark, root).write.parquet(out)
     return spark.read.parquet(out).select("request_id", "application_id", "submitted_at", "received_at", "channel")
 
 

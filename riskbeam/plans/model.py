@@ -136,8 +136,8 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
 
 
 def save(model: PipelineModel, path: str) -> None:
-    """Write the fitted pipeline, encodings included, replacing any earlier model there."""
-    model.write().overwrite().save(path)
+    """Write the fitted pipeline, encodings included, to a new folder."""
+    model.write().save(path)
 
 
 def load(path: str) -> PipelineModel:

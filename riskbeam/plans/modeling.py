@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import hashlib
 import math
 from concurrent.futures import ThreadPoolExecutor
 
@@ -44,8 +43,12 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
 
 
 def model_folder(spark: SparkSession, root: str, name: str) -> str:
-    key = hashlib.sha1(f"{root}|{MODEL_LAYOUT_VERSION}".encode()).hexdigest()[:12]
-    return f"{workspace.shared_root(spark)}/riskbeam/models/{name}/{key}"
+    """A new version folder for a model trained on ``root``; the newest version is the current model."""
+    return workspace.job_folder(spark, f"models/{name}", f"{root}|{MODEL_LAYOUT_VERSION}")
+
+
+def current_model_folder(spark: SparkSession, root: str, name: str) -> str | None:
+    return workspace.latest_version(spark, f"models/{name}", f"{root}|{MODEL_LAYOUT_VERSION}")
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -55,13 +58,13 @@ def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
 
 def train_and_save(spark: SparkSession, root: str, name: str, reg_param: float,
                    threshold: float) -> tuple[PipelineModel, DataFrame]:
-    """Quarantine unusable rows, fit on the usable ones and save the pipeline, replacing any earlier one.
+    """Quarantine unusable rows, fit on the usable ones and save the pipeline as the newest version.
 
     The usable rows are written to the shared checkpoint folder once, so the
     fit and the scoring of the same rows read them instead of deduplicating again.
     """
     out = workspace.job_folder(spark, f"{name}_quarantine", root)
-    quarantine_rows(spark, root).write.mode("overwrite").parquet(out)
+    quarantine_rows(spark, root).write.parquet(out)
     rows = workspace.cut_lineage(training_rows(spark, root))
     fitted = M.fit(rows, reg_param=reg_param, threshold=threshold)
     M.save(fitted, model_folder(spark, root, name))
@@ -70,8 +73,8 @@ def train_and_save(spark: SparkSession, root: str, name: str, reg_param: float,
 
 def saved_model(spark: SparkSession, root: str, name: str, reg_param: float, threshold: float) -> PipelineModel:
     """The model saved for these tables, trained and saved first if there is none yet."""
-    path = model_folder(spark, root, name)
-    if workspace.path_exists(spark, f"{path}/metadata"):
+    path = current_model_folder(spark, root, name)
+    if path is not None:
         return M.load(path)
     return train_and_save(spark, root, name, reg_param, threshold)[0]
 
@@ -332,21 +335,33 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
                                  "reg_param double, mean_auc double, best boolean")
 
 
+# Stand-in inputs for requests that cannot be scored: they keep every engineered column
+# defined so the row passes through the pipeline, and its scores are then set to NULL.
+STAND_INS = {"DAYS_BIRTH": -10000, "AMT_INCOME_TOTAL": 1.0, "AMT_CREDIT": 1.0}
+
+
 def score_requests(fitted: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Score each request; one that cannot be scored gets its first reason and NULL scores."""
-    staged = requests.withColumn("reason", quality.scoring_reason(M.labels_of(fitted)))
-    scored = M.score(fitted, staged.filter(F.col("reason").isNull())).select(
-        "request_id", "application_id", "probability", "prediction", "reason")
-    rejected = staged.filter(F.col("reason").isNotNull()).select(
-        "request_id", "application_id", F.lit(None).cast("double").alias("probability"),
-        F.lit(None).cast("double").alias("prediction"), "reason")
-    return scored.unionByName(rejected)
+    """Score each request; one that cannot be scored gets its first reason and NULL scores.
+
+    A single pass over the requests, so it also runs on a stream: rejected rows
+    carry stand-in inputs through the model and have their scores masked.
+    """
+    known = M.labels_of(fitted)
+    staged = requests.withColumn("reason", quality.scoring_reason(known))
+    ok = F.col("reason").isNull()
+    stand_in = {}
+    for c in S.MODEL_INPUT_COLUMNS:
+        value = F.lit(known[c][0]) if c in known else F.lit(STAND_INS.get(c, 0)).cast(S.LAYOUT_TYPES[c])
+        stand_in[c] = F.when(ok, F.col(c)).otherwise(value)
+    scored = M.score(fitted, staged.withColumns(stand_in))
+    return scored.select("request_id", "application_id", F.when(ok, F.col("probability")).alias("probability"),
+                         F.when(ok, F.col("prediction")).alias("prediction"), "reason")
 
 
 def _score_and_write(spark: SparkSession, root: str, fitted: PipelineModel, job: str) -> DataFrame:
     requests = dedupe.first_arrivals(tables.requests(spark, root))
     out = workspace.job_folder(spark, job, root)
-    score_requests(fitted, requests).write.mode("overwrite").parquet(out)
+    score_requests(fitted, requests).write.parquet(out)
     return spark.read.parquet(out)
 
 

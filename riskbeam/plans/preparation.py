@@ -18,22 +18,21 @@ QUANTILE_PROBABILITIES = [0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99]
 def dedupe_applications(spark: SparkSession, root: str) -> DataFrame:
     """Write the applications with each repeated row kept once; every later job can start from it."""
     out = workspace.job_folder(spark, "dedupe_applications", root)
-    clean_applications(spark, root).write.mode("overwrite").parquet(out)
+    clean_applications(spark, root).write.parquet(out)
     return spark.read.parquet(out).select(S.ID, *S.LAYOUT_COLUMNS)
 
 
 def write_feature_table(spark: SparkSession, root: str) -> DataFrame:
     """Write every application with its engineered columns; return the key, label and engineered columns."""
     out = workspace.job_folder(spark, "write_feature_table", root)
-    features.derive_features(clean_applications(spark, root)).write.mode("overwrite").parquet(out)
+    features.derive_features(clean_applications(spark, root)).write.parquet(out)
     return spark.read.parquet(out).select(*features.FEATURE_TABLE_COLUMNS)
 
 
 def quarantine_invalid_applications(spark: SparkSession, root: str) -> DataFrame:
     """Write the applications the model cannot use, with every reason in check order."""
     out = workspace.job_folder(spark, "quarantine_invalid_applications", root)
-    quality.unusable(clean_applications(spark, root, ~quality.usable_condition())).write.mode(
-        "overwrite").parquet(out)
+    quality.unusable(clean_applications(spark, root, ~quality.usable_condition())).write.parquet(out)
     return spark.read.parquet(out)
 
 

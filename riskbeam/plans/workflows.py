@@ -56,8 +56,7 @@ def train_from_csv_files(spark: SparkSession, root: str) -> DataFrame:
     out = workspace.job_folder(spark, "train_from_csv_files", root)
     typed = delivery.load_lines(spark, tables.lines(spark, root), f"{out}/load")
     keys = ["file_name", "line_no"]
-    typed.select(*keys, quality.training_reasons().alias("reasons")).filter(F.size("reasons") > 0).write.mode(
-        "overwrite").parquet(f"{out}/unusable")
+    typed.select(*keys, quality.training_reasons().alias("reasons")).filter(F.size("reasons") > 0).write.parquet(f"{out}/unusable")
     usable = quality.usable(typed)
     fitted = M.fit(usable, S.DEFAULT_REG_PARAM, S.DEFAULT_THRESHOLD)
     M.save(fitted, f"{out}/model")

@@ -157,7 +157,7 @@ def split_outcomes(parsed: DataFrame, keys: list[str] = ("file_name", "line_no")
 
 
 def write_outcomes(parsed: DataFrame, path: str) -> None:
-    split_outcomes(parsed).write.mode("overwrite").partitionBy("outcome").parquet(path)
+    split_outcomes(parsed).write.partitionBy("outcome").parquet(path)
 
 
 def read_typed(spark: SparkSession, path: str, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
@@ -236,7 +236,7 @@ def infer_types(parsed: DataFrame) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str) -> None:
     """Headerless CSV: NULL as an empty field, empty text as \"\", quotes doubled, spaces kept."""
-    (df.write.mode("overwrite")
+    (df.write
      .option("header", False)
      .option("quote", '"')
      .option("escape", '"')

@@ -1,6 +1,8 @@
 """Structured Streaming jobs: line ingestion, request scoring, keyed upserts and daily counts.
 
-Each job reads a folder of landing files, keeps its progress in a checkpoint
-folder, and writes every micro-batch to a folder named by its batch id, so a
-batch replayed after a restart overwrites its own output instead of adding to it.
+Each job reads a folder of landing files and keeps its progress in a
+checkpoint folder.  Appending jobs use Spark's file sink, which commits every
+micro-batch in the table's metadata log (exactly once across restarts).
+Updating jobs record the rows each batch emits and read back the newest row
+per key, so a batch repeated after a restart changes nothing.
 """

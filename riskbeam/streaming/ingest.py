@@ -7,9 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbeam import schema as S
-
 from riskbeam.sources import csv_lines
-from riskbeam.streaming.common import read_landing, read_output, run_until_drained
+from riskbeam.streaming.common import append_to_table, read_landing
 
 LINE_SCHEMA = T.StructType([
     T.StructField("file_name", T.StringType()),
@@ -19,19 +18,18 @@ LINE_SCHEMA = T.StructType([
 
 
 def ingest_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 1):
-    """Append the typed rows of newly landed line files to ``out/typed`` and their malformed lines to
-    ``out/quarantine``; each file is processed exactly once across restarts."""
-    def build(batch: DataFrame, _batch_id: int) -> dict[str, DataFrame]:
-        return {"lines": csv_lines.split_outcomes(csv_lines.parse_lines(batch))}
-    return run_until_drained(read_landing(spark, landing, LINE_SCHEMA, files_per_trigger), out, checkpoint, build)
+    """Append the typed rows of newly landed line files to ``out/outcome=typed`` and their malformed lines
+    to ``out/outcome=quarantine``; each file is processed exactly once across restarts."""
+    lines = read_landing(spark, landing, LINE_SCHEMA, files_per_trigger)
+    return append_to_table(csv_lines.split_outcomes(csv_lines.parse_lines(lines)), out, checkpoint, ["outcome"])
 
 
 def ingested_rows(spark: SparkSession, out: str) -> DataFrame:
     """The typed table: every well-formed line ingested so far."""
-    lines = read_output(spark, out, "lines")
+    lines = spark.read.parquet(out)
     return lines.filter(F.col("outcome") == "typed").select("file_name", "line_no", *S.LAYOUT_COLUMNS)
 
 
 def quarantined_lines(spark: SparkSession, out: str) -> DataFrame:
-    lines = read_output(spark, out, "lines")
+    lines = spark.read.parquet(out)
     return lines.filter(F.col("outcome") == "quarantine").select("file_name", "line_no", "text", "reason")

@@ -10,6 +10,7 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,12 +34,38 @@ def shared_root(spark: SparkSession) -> str:
     return folder
 
 
-def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
-    """A folder for one job's output, keyed by the input it reads so runs on other inputs do not collide."""
+def _job_base(spark: SparkSession, job: str, source: str | None) -> str:
     key = hashlib.sha1((source or "").encode()).hexdigest()[:12]
     return f"{shared_root(spark)}/riskbeam/{job}/{key}"
 
 
+def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
+    """A new folder for one run of a job, keyed by the input it reads.
+
+    Every run writes a new version next to the earlier ones instead of
+    replacing them, so nothing written before is ever removed; versions sort
+    by creation time.
+    """
+    stamp = int(time.time() * 1000)
+    return f"{_job_base(spark, job, source)}/v-{stamp:013d}-{uuid.uuid4().hex[:8]}"
+
+
+def latest_version(spark: SparkSession, job: str, source: str | None = None,
+                   marker: str = "metadata") -> str | None:
+    """The newest complete version written by ``job`` for ``source``, or None."""
+    base = _job_base(spark, job, source)
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(base)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(jpath):
+        return None
+    names = sorted((s.getPath().getName() for s in fs.listStatus(jpath) if s.isDirectory()), reverse=True)
+    for name in names:
+        if name.startswith("v-") and fs.exists(jvm.org.apache.hadoop.fs.Path(f"{base}/{name}/{marker}")):
+            return f"{base}/{name}"
+    return None
+
+
 def fresh_folder(spark: SparkSession, job: str) -> str:
     """A folder no earlier run has used."""
     return f"{shared_root(spark)}/riskbeam/{job}/run-{uuid.uuid4().hex[:12]}"
