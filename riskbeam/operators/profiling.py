@@ -89,26 +89,33 @@ def describe_columns(df: DataFrame, cols: dict[str, Column] | list[str]) -> Data
     return df.select(_rows([(n, _stats(c)) for n, c in named.items()], STAT_FIELDS))
 
 
+def _long_numbers(df: DataFrame, cols: list[str], keep: list[str] = ()) -> DataFrame:
+    """One (kept columns..., column_name, x) row per row and column, x the value as a double."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("x"))
+                                for c in cols]))
+    return df.select(*keep, pairs.alias("p")).select(*keep, "p.*")
+
+
 def numeric_profile(df: DataFrame, cols: list[str] = S.NUMERIC_COLUMNS) -> DataFrame:
-    """Count, NULL count, mean, spread, min and max of every numeric column, raw values."""
-    fields = ["count", "nulls", "mean", "stddev", "min", "max"]
-    named = []
-    for c in cols:
-        x = F.col(c).cast("double")
-        named.append((c, [F.count(x), F.count_if(x.isNull()), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)]))
-    return df.select(_rows(named, fields))
+    """Count, NULL count, mean, spread, min and max of every numeric column, raw values.
+
+    The columns are unpivoted and grouped by name: six small aggregates per
+    group keep the aggregation inside generated code, where one row holding
+    every column's statistics would be too wide for it.  Partial aggregation
+    still reduces each task to one row per column before the shuffle.
+    """
+    x = F.col("x")
+    return _long_numbers(df, cols).groupBy("column_name").agg(
+        F.count(x).alias("count"), F.count_if(x.isNull()).alias("nulls"), F.avg(x).alias("mean"),
+        F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
 
 
 def describe_by_class(df: DataFrame, cols: list[str], target: str = S.TARGET) -> DataFrame:
     """describe_columns of each column within each class of ``target``, in one grouped pass."""
-    aggs = []
-    for i, c in enumerate(cols):
-        aggs += [a.alias(f"_{i}_{j}") for j, a in enumerate(_stats(F.col(c)))]
-    grouped = df.groupBy(target).agg(*aggs)
-    named = [(c, [F.col(f"_{i}_{j}") for j in range(len(STAT_FIELDS))]) for i, c in enumerate(cols)]
-    return grouped.select(_rows(named, STAT_FIELDS), F.col(target)).select(
-        "column_name", target, *STAT_FIELDS
-    )
+    x = F.col("x")
+    return _long_numbers(df, cols, [target]).groupBy("column_name", target).agg(
+        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+        F.min(x).alias("min"), F.max(x).alias("max"))
 
 
 def sentinel_count(df: DataFrame, col: str = "DAYS_EMPLOYED", value: int = S.EMPLOYMENT_SENTINEL) -> DataFrame:
