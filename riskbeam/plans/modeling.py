@@ -520,3 +520,35 @@ SELECT day, count(*) AS requests, count(*) FILTER (WHERE incomplete) AS incomple
        count(*) FILTER (WHERE sentinel) AS sentinel, count(*) FILTER (WHERE unseen) AS unseen
 FROM flags GROUP BY day
 """
+
+_FIXED_DAYS = "(CASE WHEN DAYS_EMPLOYED = 365243 THEN 0 ELSE DAYS_EMPLOYED END)"
+_AGE_SQL = "(CAST(DAYS_BIRTH AS DOUBLE) / -365.0 + 0.0)"
+_INPUT_SQL = {
+    **{c: f"CAST({c} AS DOUBLE)" for c in S.RAW_NUMERIC_FEATURES},
+    "DAYS_EMPLOYED": f"CAST({_FIXED_DAYS} AS DOUBLE)",
+    "AGE": _AGE_SQL,
+    "DAYS_EMPLOYED_ANOM": "CASE WHEN DAYS_EMPLOYED = 365243 THEN 1.0 ELSE 0.0 END",
+    "age_band": (f"CAST(CASE WHEN {_AGE_SQL} < 25 THEN 0 WHEN {_AGE_SQL} < 35 THEN 1 "
+                 f"WHEN {_AGE_SQL} < 55 THEN 2 ELSE 3 END AS DOUBLE)"),
+    "CREDIT_INCOME_PERCENT": "AMT_CREDIT / AMT_INCOME_TOTAL",
+    "ANNUITY_INCOME_PERCENT": "AMT_ANNUITY / AMT_INCOME_TOTAL",
+    "CREDIT_TERM": "AMT_ANNUITY / AMT_CREDIT",
+    "DAYS_EMPLOYED_PERCENT": f"CAST({_FIXED_DAYS} AS DOUBLE) / DAYS_BIRTH + 0.0",
+}
+_INPUTS_CTE = f"""{USABLE_APPS_SQL},
+x AS (SELECT CAST(TARGET AS DOUBLE) AS y, {", ".join(f"{e} AS {c}" for c, e in _INPUT_SQL.items())} FROM usable)"""
+
+FEATURE_TARGET_CORRELATION_SQL = f"""{_INPUTS_CTE}
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, count(*) AS n, "
+    f"CASE WHEN stddev_samp({c}) > 0 AND stddev_samp(y) > 0 THEN corr({c}, y) END AS corr, "
+    f"CASE WHEN stddev_samp({c}) > 0 THEN abs(covar_pop({c}, y)) / stddev_samp({c}) END AS l1_score, "
+    f"coalesce(CASE WHEN stddev_samp({c}) > 0 THEN abs(covar_pop({c}, y)) / stddev_samp({c}) END > 0.24, false) "
+    f"AS enters FROM x" for c in S.NUMERIC_MODEL_INPUTS)
+
+FEATURE_CORRELATION_MATRIX_SQL = f"""{_INPUTS_CTE}
+SELECT * FROM (VALUES (NULL, NULL, NULL)) t(feature_a, feature_b, corr) WHERE false
+""" + "".join(
+    f"\nUNION ALL SELECT '{a}', '{b}', CASE WHEN stddev_samp({a}) > 0 AND stddev_samp({b}) > 0 "
+    f"THEN corr({a}, {b}) END FROM x"
+    for i, a in enumerate(S.NUMERIC_MODEL_INPUTS) for b in S.NUMERIC_MODEL_INPUTS[i + 1:])

@@ -21,6 +21,8 @@ CASES = [
     (modeling.category_index_dictionary, modeling.CATEGORY_INDEX_DICTIONARY_SQL),
     (modeling.unseen_categories_in_requests, modeling.UNSEEN_CATEGORIES_IN_REQUESTS_SQL),
     (modeling.request_quality_by_day, modeling.REQUEST_QUALITY_BY_DAY_SQL),
+    (modeling.feature_target_correlation, modeling.FEATURE_TARGET_CORRELATION_SQL),
+    (modeling.feature_correlation_matrix, modeling.FEATURE_CORRELATION_MATRIX_SQL),
 ]
 
 
