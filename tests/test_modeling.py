@@ -108,3 +108,33 @@ def test_global_rank_is_dense_and_ordered(spark):
     got = sorted(ranked, key=lambda r: r["rank"])
     assert [r["rank"] for r in got] == list(range(1, 1001))
     assert [(r.p, r.id) for r in got] == want
+
+
+def test_request_reasons_and_masked_scores(spark, small):
+    from riskbeam.plans.study import clean_applications
+    fitted = modeling.default_model(spark, small)
+    known = M.labels_of(fitted)
+    base = clean_applications(spark, small).filter(F.col(S.TARGET).isin(0, 1)).join(
+        modeling.training_rows(spark, small).select(S.ID), S.ID).limit(1)
+    # Made-up requests built from one usable application: one clean, the others each broken in one way.
+    req = base.drop(S.TARGET).withColumnRenamed(S.ID, "application_id")
+    variants = [
+        req.withColumn("request_id", F.lit(1)),
+        req.withColumn("request_id", F.lit(2)).withColumn("AMT_ANNUITY", F.lit(None).cast("double")),
+        req.withColumn("request_id", F.lit(3)).withColumn("ORGANIZATION_TYPE", F.lit("never seen sector")),
+        req.withColumn("request_id", F.lit(4)).withColumn("DAYS_BIRTH", F.lit(-40000)),
+        req.withColumn("request_id", F.lit(5)).withColumn("AMT_INCOME_TOTAL", F.lit(0.0)),
+        req.withColumn("request_id", F.lit(6)).withColumn("CODE_GENDER", F.lit(None).cast("string"))
+        .withColumn("ORGANIZATION_TYPE", F.lit("never seen sector")),
+    ]
+    frame = variants[0]
+    for v in variants[1:]:
+        frame = frame.unionByName(v)
+    got = {r.request_id: r for r in modeling.score_requests(fitted, frame).collect()}
+    assert got[1].reason is None and got[1].probability is not None and got[1].prediction in (0.0, 1.0)
+    assert got[2].reason == "null:AMT_ANNUITY" and got[2].probability is None and got[2].prediction is None
+    assert got[3].reason == "unseen:ORGANIZATION_TYPE" and got[3].probability is None
+    assert got[4].reason == "age_range" and got[4].probability is None
+    assert got[5].reason == "zero_income" and got[5].probability is None
+    assert got[6].reason == "null:CODE_GENDER"
+    assert "never seen sector" not in known["ORGANIZATION_TYPE"]
