@@ -146,3 +146,17 @@ def test_inferred_types(spark, small):
     assert len(got) == 37
     assert set(got.values()) <= {"int", "bigint", "double", "string"}
     assert got[2] == "string"
+
+
+def test_csv_round_trip_keeps_edge_text(spark, tmp_path):
+    # Made-up rows: empty text, NULL, quotes, commas, spaces and a non-breaking space.
+    texts = ["", None, 'say "hi"', "a, b", "  padded ", "non breaking"]
+    base = {c: (1 if t.simpleString() == "int" else 0.1 if t.simpleString() == "double" else "x")
+            for c, t in S.LAYOUT}
+    rows = [tuple(dict(base, ORGANIZATION_TYPE=t, AMT_CREDIT=1e-7 * (i + 1))[c] for c in S.LAYOUT_COLUMNS)
+            for i, t in enumerate(texts)]
+    df = spark.createDataFrame(rows, S.LAYOUT_SCHEMA)
+    out = str(tmp_path / "export")
+    csv_lines.write_csv(df, out)
+    back = csv_lines.read_layout_csv(spark, out)
+    assert normalized(back.collect(), 17) == normalized(df.collect(), 17)
