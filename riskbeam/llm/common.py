@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -15,6 +16,8 @@ from riskbeam.sources.tables import table_path
 
 ROW_BITS = 33
 SHINGLE_WORDS = 5
+#: Texts are hashed in groups of at most so many bytes, which bounds a worker's memory; a longer text is a group of its own.
+GROUP_BYTES = 1 << 21
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -156,3 +159,38 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
         total = total * np.uint64(_BASE) + padded[j : j + len(total)]
     place = np.arange(len(words.hashes)) - np.repeat(words.firsts, n)
     return mix(total[at[place < np.repeat(counts, n)]]), counts
+
+
+def text_groups(texts: pa.Array, most: int = GROUP_BYTES) -> Iterator[pa.Array]:
+    """Cut a batch of texts into runs of at most ``most`` bytes."""
+    _, offsets = text_buffers(texts)
+    at = 0
+    while at < len(texts):
+        end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
+        yield texts.slice(at, end - at)
+        at = end
+
+
+def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:
+    """Regroup batches that are sorted by ``key`` so that no key is split between two tables."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = batch.column(key)
+        if keys[0] != keys[-1]:
+            begins = int(np.searchsorted(keys.to_numpy(), keys[-1].as_py()))
+            yield pa.Table.from_batches([*held, batch.slice(0, begins)])
+            held, batch = [], batch.slice(begins)
+        elif held and held[-1].column(key)[0] != keys[0]:
+            yield pa.Table.from_batches(held)
+            held = []
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
+
+
+def matrix(column: pa.ChunkedArray | pa.Array, kind: str) -> np.ndarray:
+    """A binary column whose values are equally long arrays of ``kind``, as one matrix."""
+    rows = column.to_pylist()
+    return np.frombuffer(b"".join(rows), kind).reshape(len(rows), -1)
