@@ -47,12 +47,11 @@ def source_targets(docs: DataFrame, source: str, size: str, weights=WEIGHTS, sha
         .withColumn("most", F.col("source_size") * copies)
         .withColumn("ratio", F.col("most") / F.col("weight"))
     )
-    # Sources fill up in the order of their ratio; the level is that of the first one that does not fill up.
+    # Sources fill up in the order of their ratio.  The level rises with each one that does and falls after that.
     full = F.coalesce(F.sum("most").over(by_ratio.rowsBetween(*earlier)), F.lit(0))
     open_weight = F.sum("weight").over(by_ratio.rowsBetween(0, Window.unboundedFollowing))
     levels = named.withColumn("level", (F.sum("source_size").over(everything) * share - full) / open_weight)
-    level = F.min(F.when(F.col("level") <= F.col("ratio"), F.col("level"))).over(everything)
-    target = F.least(F.col("most").cast("double"), F.coalesce(level * F.col("weight"), F.col("most").cast("double")))
+    target = F.least(F.col("most").cast("double"), F.max("level").over(everything) * F.col("weight"))
     return levels.select("source", "source_size", "weight", target.alias("target"), "words_before")
 
 

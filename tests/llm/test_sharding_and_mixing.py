@@ -85,6 +85,15 @@ def test_mix_meets_its_targets(spark):
     assert sorted((r["id"], r["copies"]) for r in mixed(spark, rows[::-1])) == sorted((r["id"], r["copies"]) for r in got)
 
 
+def test_targets_of_many_sources(spark):
+    rng = np.random.default_rng(6)
+    sizes = {f"src{i}": int(n) for i, n in enumerate(rng.integers(1, 10_000, 40))} | {None: 500}
+    df = spark.createDataFrame([(i, s, n) for i, (s, n) in enumerate(sizes.items())], "id long, source string, words long")
+    got = {r["source"]: r["target"] for r in mixing.source_targets(df, "source", "words").collect()}
+    want = plain_targets(sizes)
+    assert all(abs(got[s] - want[s]) < 1e-3 for s in sizes)
+
+
 def test_mix_of_odd_rows(spark):
     assert mixed(spark, []) == []
     assert [r["target"] for r in mixed(spark, [(1, "a", 0), (None, None, 0)])] == [0, 0]
