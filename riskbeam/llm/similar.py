@@ -30,9 +30,9 @@ SIMILARITY = 0.8
 SKETCH = 64
 RUNS = 10
 #: Buckets of up to so many sets are compared, larger ones split.
-SMALL_BUCKET = 64
+SMALL_BUCKET = 256
 #: Sets that still share a bucket after so many splits count as meeting.
-DEEPEST = 10
+DEEPEST = 6
 #: Four standard deviations of a sketch's estimate below the threshold.
 LOOSE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / SKETCH) ** 0.5
 #: Sets and shingles that one task compares at once.
@@ -61,16 +61,18 @@ def sketches(sets: np.ndarray, counts: np.ndarray) -> np.ndarray:
     return out
 
 
-def child_buckets(buckets: np.ndarray, sketch: np.ndarray) -> list[np.ndarray]:
+def child_buckets(buckets: np.ndarray, sketch: np.ndarray, run: bool = False) -> list[np.ndarray]:
     """The buckets into which each set goes from its bucket.
 
     A bucket samples every sketch position with probability 1 / (threshold *
-    positions), and the likeliest one always; a set goes on with its tokens at
-    these positions.
+    positions), so that a pair at the threshold stays together in one child on
+    average; a set goes on with its tokens at these positions.  The first split
+    of a ``run`` samples one position at least.
     """
     draws = common.mix(buckets[:, None] + common.mix(np.arange(SKETCH, dtype=np.uint64))[None, :])
     chosen = draws < np.uint64(int(2**64 / (SIMILARITY * SKETCH)))
-    chosen[np.arange(len(draws)), draws.argmin(1)] = True
+    if run:
+        chosen[np.arange(len(draws)), draws.argmin(1)] = True
     children = common.mix(draws ^ common.mix(sketch.astype(np.uint64)))
     ends = np.cumsum(chosen.sum(1))
     return np.split(children[chosen].view(np.int64), ends[:-1])
@@ -90,7 +92,7 @@ def _signed(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
                 begins = (np.cumsum(counts) - counts)[full]
                 keys[full] = np.add.reduceat(common.mix(sets.astype(np.uint64), 3), begins)
                 rows = sketches(sets, counts[full])
-                split = [child_buckets(np.full(len(full), root), rows) for root in roots]
+                split = [child_buckets(np.full(len(full), root), rows, run=True) for root in roots]
                 for i, row in enumerate(full):
                     sketch[row] = rows[i].tobytes()
                     buckets[row] = np.concatenate([s[i] for s in split])
