@@ -128,15 +128,16 @@ def fit(x: np.ndarray, bags: np.ndarray, label: np.ndarray, seed: int = 0) -> At
     return model
 
 
-def train(labelled: DataFrame, text_col: str = "text", label_col: str = "quality", order: str = "doc_id") -> AttentionModel | None:
-    """Fit on at most ``TRAINING_DOCUMENTS`` labelled rows, picked by a hash of ``order``, and ``TRAINING_PASSAGES`` passages.
+def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> AttentionModel | None:
+    """Fit on the documents of at most ``TRAINING_DOCUMENTS`` labels, picked by a hash of ``doc_id``, and ``TRAINING_PASSAGES`` passages.
 
     Null labels are left out.  Without labels of both kinds there is nothing to
     learn, and the result is None.
     """
-    some = labelled.filter(F.col(label_col).isNotNull()).select(
-        F.xxhash64(order).alias("key"), F.col(text_col).alias("text"), F.col(label_col).cast("double").alias("label"))
-    some = some.orderBy("key").limit(TRAINING_DOCUMENTS)
+    picked = labels.filter(F.col(label_col).isNotNull()).select(
+        F.xxhash64("doc_id").alias("key"), F.col(label_col).cast("double").alias("label"), "doc_id").orderBy("key").limit(TRAINING_DOCUMENTS)
+    # The picked labels have a fixed bound, so they go to the documents and no text is shuffled.
+    some = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("key", "text", "label")
 
     def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -182,8 +183,7 @@ def held_out(doc_id: str | Column) -> Column:
 
 def train_on_labels(docs: DataFrame, labels: DataFrame) -> AttentionModel | None:
     """Fit on the documents whose ``labels.quality`` is known and that are not held out."""
-    known = labels.filter(~held_out("doc_id")).select("doc_id", "quality")
-    return train(docs.select("doc_id", "text").join(known, "doc_id"))
+    return train(docs, labels.filter(~held_out("doc_id")))
 
 
 def document_quality(spark: SparkSession, root: str) -> DataFrame:
