@@ -30,7 +30,7 @@ SIMILARITY = 0.8
 SKETCH = 64
 RUNS = 10
 #: Buckets of up to so many sets are compared, larger ones split.
-SMALL_BUCKET = 256
+SMALL_BUCKET = 512
 #: Sets that still share a bucket after so many splits count as meeting.
 DEEPEST = 6
 #: Four standard deviations of a sketch's estimate below the threshold.
@@ -136,15 +136,14 @@ def _labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarra
             return label
 
 
-def _loose_links(sets: DataFrame) -> DataFrame:
+def _loose_links(sets: DataFrame, sketch: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all sets which a chosen-path join brings together."""
     met = None
     rows = sets.select("node", F.explode("buckets").alias("bucket"))
-    sketch = sets.select("node", "sketch")
     for depth in range(DEEPEST + 1):
         sizes = rows.groupBy("bucket").agg(F.count("*").alias("n"), F.min("node").alias("first")).filter("n > 1")
-        rows = common.stored(rows.join(sizes, "bucket"), "buckets")
-        small = rows.filter(F.col("n") <= SMALL_BUCKET).join(sketch, "node").select("bucket", "node", "sketch")
+        rows = common.stored(rows.join(sizes, "bucket").join(sketch, "node"), "buckets")
+        small = rows.filter(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "sketch")
         found = small.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_meeting, "a long, b long")
         large = rows.filter(F.col("n") > SMALL_BUCKET)
         last = depth == DEEPEST or large.isEmpty()
@@ -161,7 +160,7 @@ def _loose_links(sets: DataFrame) -> DataFrame:
                     buckets = child_buckets(batch.column("bucket").to_numpy().view(np.uint64), common.matrix(batch.column("sketch"), "<u4"))
                     yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(buckets, pa.list_(pa.int64()))], names=["node", "buckets"])
 
-        deeper = large.join(sketch, "node").select("node", "bucket", "sketch").mapInArrow(split, "node long, buckets array<long>")
+        deeper = large.select("node", "bucket", "sketch").mapInArrow(split, "node long, buckets array<long>")
         rows = common.stored(deeper.select("node", F.explode("buckets").alias("bucket")), "buckets")
 
 
@@ -212,7 +211,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"node": [], "links": [], "label": []})
 
 
-def _exact_links(sets: DataFrame, loose: DataFrame) -> DataFrame:
+def _exact_links(sets: DataFrame, shingles_of: DataFrame, loose: DataFrame) -> DataFrame:
     """For the sets of every loose group: ``node``, ``links`` and the exact group ``label``."""
     members = sets.select("node", "size", "copies").join(loose.withColumnRenamed("root", "loose"), "node")
     groups = members.groupBy("loose").agg(F.count("*").alias("m"), F.sum("size").alias("total"))
@@ -227,7 +226,7 @@ def _exact_links(sets: DataFrame, loose: DataFrame) -> DataFrame:
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("own", "with"), "j": F.greatest("own", "with")})
         .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("loose"), F.lit(tasks))).otherwise(F.xxhash64("loose", "i", "j")))
-        .join(sets.select("node", "shingles"), "node")
+        .join(shingles_of, "node")
     )
     compared = common.stored(
         placed.select("task", "loose", "i", "j", "own", "node", "copies", "shingles", "blocks").groupBy("task")
@@ -254,10 +253,11 @@ def group_similar(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = common.stored(numbered.mapInArrow(lambda b: _signed(b, text_col), schema), "shingle-sets")
     first = rows.filter("_size > 0").groupBy("_set").agg(F.min("_row").alias("node"), F.count("*").alias("copies"))
     first = common.stored(first, "distinct-sets")
-    sets = rows.withColumnRenamed("_row", "node").join(first.select("node", "copies"), "node").select(
-        "node", "copies", F.col("_size").alias("size"), F.col("_shingles").alias("shingles"), F.col("_sketch").alias("sketch"), F.col("_buckets").alias("buckets"))
-    loose = connected_components(_loose_links(sets))
-    exact = _exact_links(sets, loose)
+    of_row = lambda name: rows.select(F.col("_row").alias("node"), F.col(f"_{name}").alias(name))
+    sets = rows.select(F.col("_row").alias("node"), F.col("_size").alias("size"), F.col("_buckets").alias("buckets")).join(
+        first.select("node", "copies"), "node")
+    loose = connected_components(_loose_links(sets, of_row("sketch")))
+    exact = _exact_links(sets, of_row("shingles"), loose)
     known = first.join(exact, "node", "left").select(
         F.col("_set").alias("_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"), F.coalesce("label", "node").alias("_group"))
     known = common.stored(known, "set-groups")
