@@ -15,8 +15,8 @@ from riskbeam import schema as S
 
 # Text forms accepted as numbers: an optionally signed run of digits, and a
 # decimal with optional point, fraction and exponent.
-INTEGER_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INTEGER_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def col_of(c: str | Column) -> Column:

@@ -40,10 +40,9 @@ def class_distribution(df: DataFrame, col: str = S.TARGET) -> DataFrame:
 
 
 SHARE_OF_TOTAL_SQL = """
-SELECT target,
-       count,
-       CAST(count AS DOUBLE) * 100 / sum(count) OVER (ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) AS percentage
-FROM (SELECT TARGET AS target, count(1) AS count FROM {view} GROUP BY TARGET) t
+SELECT TARGET AS target, count(*) AS count, 100D * count(*) / sum(count(*)) OVER () AS percentage
+FROM {view}
+GROUP BY TARGET
 """
 
 
@@ -105,9 +104,12 @@ def numeric_profile(df: DataFrame, cols: list[str] = S.NUMERIC_COLUMNS) -> DataF
     still reduces each task to one row per column before the shuffle.
     """
     x = F.col("x")
-    return _long_numbers(df, cols).groupBy("column_name").agg(
+    profiled = _long_numbers(df, cols).groupBy("column_name").agg(
         F.count(x).alias("count"), F.count_if(x.isNull()).alias("nulls"), F.avg(x).alias("mean"),
         F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
+    # A table without rows still has a row for each column.
+    named = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
+    return named.join(F.broadcast(profiled), "column_name", "left").fillna(0, ["count", "nulls"])
 
 
 def describe_by_class(df: DataFrame, cols: list[str], target: str = S.TARGET) -> DataFrame:

@@ -42,13 +42,19 @@ def training_rows(spark: SparkSession, root: str) -> DataFrame:
     return clean_applications(spark, root, quality.usable_condition())
 
 
+def model_source(spark: SparkSession, root: str) -> str:
+    """What a saved model stands for: the table as it is now, so that a changed table leads to a new fit."""
+    state = workspace.table_state(spark, tables.table_path(root, tables.APPLICATIONS))
+    return f"{root}|{MODEL_LAYOUT_VERSION}|{state}"
+
+
 def model_folder(spark: SparkSession, root: str, name: str) -> str:
     """A new version folder for a model trained on ``root``; the newest version is the current model."""
-    return workspace.job_folder(spark, f"models/{name}", f"{root}|{MODEL_LAYOUT_VERSION}")
+    return workspace.job_folder(spark, f"models/{name}", model_source(spark, root))
 
 
 def current_model_folder(spark: SparkSession, root: str, name: str) -> str | None:
-    return workspace.latest_version(spark, f"models/{name}", f"{root}|{MODEL_LAYOUT_VERSION}")
+    return workspace.latest_version(spark, f"models/{name}", model_source(spark, root))
 
 
 def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -67,7 +73,9 @@ def train_and_save(spark: SparkSession, root: str, name: str, reg_param: float,
     quarantine_rows(spark, root).write.parquet(out)
     rows = workspace.cut_lineage(training_rows(spark, root))
     fitted = M.fit(rows, reg_param=reg_param, threshold=threshold)
-    M.save(fitted, model_folder(spark, root, name))
+    folder = model_folder(spark, root, name)
+    M.save(fitted, folder)
+    workspace.mark_complete(spark, folder)
     return fitted, rows
 
 

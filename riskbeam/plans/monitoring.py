@@ -46,7 +46,9 @@ def population_stability_index(spark: SparkSession, root: str) -> DataFrame:
     actual_values = _long_values(requests, [utc_month("submitted_at").alias("month")])
     actual = _binned(actual_values, cuts).groupBy("month", "feature", "bin").agg(F.count(F.lit(1)).alias("n"))
     totals = actual.groupBy("month", "feature").agg(F.sum("n").alias("requests"))
-    grid = totals.join(F.broadcast(expected), "feature")
+    # Every bin that either side has: a value that training never saw is drift too.
+    bins = expected.select("feature", "bin").union(actual.select("feature", "bin")).distinct()
+    grid = totals.join(F.broadcast(bins), "feature").join(F.broadcast(expected), ["feature", "bin"], "left").fillna(0, ["e"])
     shares = grid.join(actual, ["month", "feature", "bin"], "left").withColumn(
         "a", F.coalesce(F.col("n"), F.lit(0)) / F.col("requests"))
     a = F.greatest(F.col("a"), F.lit(PSI_FLOOR))

@@ -15,9 +15,10 @@ from pyspark.sql import types as T
 from riskbeam import schema as S
 from riskbeam.functions.expressions import is_decimal_text, is_integer_text
 
-# One field per match: a quoted field, or the text up to the next comma.
-FIELD_PATTERN = r'(?<=^|,)("(?:[^"]|"")*+"|[^,]*+)'
-QUOTED_PATTERN = r'^"(?:[^"]|"")*"$'
+# One field per match: a quoted field that ends at a comma or the line's end, or the text up to the next comma.
+# Runs between quotes are taken whole, so the match needs no stack for long fields.
+FIELD_PATTERN = r'(?<=^|,)("[^"]*+(?:""[^"]*+)*+"(?=,|\z)|[^,]*+)'
+QUOTED_PATTERN = r'^"[^"]*+(?:""[^"]*+)*+"\z'
 
 FIELD_COUNT = len(S.LAYOUT)
 KIND = {T.StringType: "string", T.IntegerType: "int", T.DoubleType: "double"}
@@ -160,12 +161,21 @@ def write_outcomes(parsed: DataFrame, path: str) -> None:
     split_outcomes(parsed).write.partitionBy("outcome").parquet(path)
 
 
-def read_typed(spark: SparkSession, path: str, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
-    return spark.read.parquet(f"{path}/outcome=typed").select(*keys, *S.LAYOUT_COLUMNS)
+KEY_SCHEMA = T.StructType().add("file_name", "string").add("line_no", "long")
+OUTCOME_SCHEMA = T.StructType([*KEY_SCHEMA.fields, *S.LAYOUT_SCHEMA.fields]).add("text", "string").add("reason", "string").add("outcome", "string")
 
 
-def read_quarantine(spark: SparkSession, path: str, keys: list[str] = ("file_name", "line_no")) -> DataFrame:
-    return spark.read.parquet(f"{path}/outcome=quarantine").select(*keys, "text", "reason")
+def _read_outcome(spark: SparkSession, path: str, outcome: str) -> DataFrame:
+    """One outcome of a written delivery; no rows if no line had it."""
+    return spark.read.schema(OUTCOME_SCHEMA).parquet(path).filter(F.col("outcome") == outcome)
+
+
+def read_typed(spark: SparkSession, path: str) -> DataFrame:
+    return _read_outcome(spark, path, "typed").select(*KEY_SCHEMA.names, *S.LAYOUT_COLUMNS)
+
+
+def read_quarantine(spark: SparkSession, path: str) -> DataFrame:
+    return _read_outcome(spark, path, "quarantine").select(*KEY_SCHEMA.names, "text", "reason")
 
 
 def shape_report(parsed: DataFrame) -> DataFrame:

@@ -50,8 +50,33 @@ def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
     return f"{_job_base(spark, job, source)}/v-{stamp:013d}-{uuid.uuid4().hex[:8]}"
 
 
+COMPLETE = "_COMPLETE"
+
+
+def _file_system(spark: SparkSession, path: str):
+    jpath = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
+
+
+def mark_complete(spark: SparkSession, folder: str) -> None:
+    """Mark a version as whole, once everything in it is written; readers pass over versions without the mark."""
+    fs, mark = _file_system(spark, f"{folder}/{COMPLETE}")
+    fs.create(mark).close()
+
+
+def table_state(spark: SparkSession, path: str) -> str:
+    """A digest of the names, sizes and times of a table's files, which changes whenever the table does."""
+    fs, table = _file_system(spark, path)
+    files = fs.listFiles(table, True)
+    found = []
+    while files.hasNext():
+        status = files.next()
+        found.append((status.getPath().getName(), status.getLen(), status.getModificationTime()))
+    return hashlib.sha1(repr(sorted(found)).encode()).hexdigest()
+
+
 def latest_version(spark: SparkSession, job: str, source: str | None = None,
-                   marker: str = "metadata") -> str | None:
+                   marker: str = COMPLETE) -> str | None:
     """The newest complete version written by ``job`` for ``source``, or None."""
     base = _job_base(spark, job, source)
     jvm = spark.sparkContext._jvm
