@@ -257,8 +257,26 @@ def write_csv(df: DataFrame, path: str) -> None:
      .csv(path))
 
 
+# What the reader makes of a quoted empty field, which it would otherwise take for NULL.
+EMPTY_TEXT = "\u0001empty\u0001"
+
+
 def read_layout_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Read layout CSV files back with this module's parser, which tells NULL from empty text."""
-    lines = spark.read.text(path).withColumn("file_name", F.input_file_name()).withColumn(
-        "line_no", F.monotonically_increasing_id())
-    return typed_rows(parse_lines(lines)).select(*S.LAYOUT_COLUMNS)
+    """Read files from ``write_csv`` back without loss: NULL and empty text, line breaks, NaN and infinities.
+
+    A line that does not parse raises an error when the rows are read.
+    """
+    rows = (spark.read.schema(S.LAYOUT_SCHEMA)
+            .option("emptyValue", EMPTY_TEXT)
+            .option("header", False)
+            .option("quote", '"')
+            .option("escape", '"')
+            .option("multiLine", True)
+            .option("lineSep", "\n")
+            .option("nanValue", "NaN")
+            .option("positiveInf", "Infinity")
+            .option("negativeInf", "-Infinity")
+            .option("mode", "FAILFAST")
+            .csv(path))
+    texts = [f.name for f in S.LAYOUT_SCHEMA.fields if isinstance(f.dataType, T.StringType)]
+    return rows.withColumns({c: F.when(F.col(c) == EMPTY_TEXT, "").otherwise(F.col(c)) for c in texts})

@@ -74,3 +74,15 @@ def test_a_changed_table_has_another_model(spark):
     assert modeling.model_source(spark, root) == before
     spark.range(1).write.mode("append").parquet(f"{root}/loan_applications.parquet")
     assert modeling.model_source(spark, root) != before
+
+
+def test_export_comes_back_whole(spark):
+    # Made up for the test: every value that a careless reader loses.
+    texts = [None, "", " a ", 'say "no"', "two\nlines", "a,b", "\\", "\r\n"]
+    numbers = [None, float("inf"), float("-inf"), 0.1, 1e300, -0.0, 5.0, 1.5]
+    rows = [tuple({"string": t, "double": n, "int": i}[kind.simpleString()] for kind in (f.dataType for f in S.LAYOUT_SCHEMA.fields))
+            for i, (t, n) in enumerate(zip(texts, numbers))]
+    df = spark.createDataFrame(rows + [tuple(float("nan") if f.dataType.simpleString() == "double" else None for f in S.LAYOUT_SCHEMA.fields)], S.LAYOUT_SCHEMA)
+    out = workspace.fresh_folder(spark, "test-export")
+    csv_lines.write_csv(df, out)
+    assert sorted(map(repr, csv_lines.read_layout_csv(spark, out).collect())) == sorted(map(repr, df.collect()))
