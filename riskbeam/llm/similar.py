@@ -19,12 +19,13 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbeam.llm import common
-from riskbeam.llm.components import connected_components
+from riskbeam.llm.components import connected_components, smallest_labels
 
 SIMILARITY = 0.8
 SKETCH = 64
@@ -39,7 +40,7 @@ LOOSE = SIMILARITY - 4 * (SIMILARITY * (1 - SIMILARITY) / SKETCH) ** 0.5
 BLOCK_SETS, BLOCK_SHINGLES = 1024, 1 << 20
 COLUMNS_AT_ONCE = 4096
 
-SIGNED = "_set long, _size long, _shingles binary, _sketch binary, _buckets array<long>"
+SIGNED = "_set long, _size long, _sketch binary, _buckets array<long>"
 _ODD = np.random.default_rng(5).integers(1, 1 << 62, SKETCH, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -79,7 +80,7 @@ def child_buckets(buckets: np.ndarray, sketch: np.ndarray, run: bool = False) ->
 
 
 def _signed(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordBatch]:
-    """Add to rows the key of their shingle set, its size, its shingles, its sketch and the buckets of the first split."""
+    """Add to rows the key of their shingle set, its size, its sketch and the buckets of the first split."""
     roots = common.mix(np.arange(RUNS, dtype=np.uint64), 99)
     for batch in batches:
         at = 0
@@ -96,15 +97,35 @@ def _signed(batches: Iterator[pa.RecordBatch], text: str) -> Iterator[pa.RecordB
                 for i, row in enumerate(full):
                     sketch[row] = rows[i].tobytes()
                     buckets[row] = np.concatenate([s[i] for s in split])
-            cuts = np.cumsum(counts)
             yield pa.RecordBatch.from_arrays(
-                [*batch.slice(at, len(group)).columns, pa.array(keys.view(np.int64)), pa.array(counts),
-                 pa.array([sets[e - n : e].tobytes() for e, n in zip(cuts, counts)], pa.binary()), pa.array(sketch, pa.binary()),
+                [*batch.slice(at, len(group)).columns, pa.array(keys.view(np.int64)), pa.array(counts), pa.array(sketch, pa.binary()),
                  pa.array(buckets, pa.list_(pa.int64()))],
-                names=[*batch.schema.names, "_set", "_size", "_shingles", "_sketch", "_buckets"])
+                names=[*batch.schema.names, "_set", "_size", "_sketch", "_buckets"])
             at += len(group)
 
 
+def _with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the last column, the text, by the text's distinct shingles."""
+    for batch in batches:
+        at = 0
+        for group in common.text_groups(batch.column("text")):
+            sets, counts = shingle_sets(group)
+            found = [sets[e - n : e].tobytes() for e, n in zip(np.cumsum(counts), counts)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.slice(at, len(group)).columns[:-1], pa.array(found, pa.binary())], names=[*batch.schema.names[:-1], "shingles"])
+            at += len(group)
+
+
+def _beside_first(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """For each bucket of a batch, how many of its sets there don't look similar to the bucket's first set."""
+    for batch in batches:
+        if batch.num_rows:
+            alike = (common.matrix(batch.column("sketch"), "<u4") == common.matrix(batch.column("first_sketch"), "<u4")).mean(1) >= LOOSE
+            buckets, place = np.unique(batch.column("bucket").to_numpy(), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(buckets), pa.array(np.bincount(place, ~alike).astype(np.int64))], names=["bucket", "others"])
+
+
 def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Link the sets of each bucket whose sketches look similar: every set to the first of its group."""
     for table in common.whole_groups(batches, "bucket"):
@@ -119,23 +140,11 @@ def _meeting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             left = left[(sketch[left] == sketch[left + gap]).mean(1) >= LOOSE]
             pairs.append(np.stack([left, left + gap]))
         left, right = np.concatenate(pairs, 1) if pairs else np.zeros((2, 0), int)
-        label = _labels(label, left, right)
+        label = smallest_labels(label, left, right)
         linked = label != np.arange(len(nodes))
         yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[label[linked]])], names=["a", "b"])
 
 
-def _labels(label: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """The smallest label that each row reaches over the given links."""
-    while True:
-        before = label.copy()
-        least = np.minimum(label[left], label[right])
-        np.minimum.at(label, left, least)
-        np.minimum.at(label, right, least)
-        label = label[label]
-        if (label == before).all():
-            return label
-
-
 def _loose_links(sets: DataFrame, sketch: DataFrame) -> DataFrame:
     """Links ``a``, ``b`` that join all sets which a chosen-path join brings together."""
     met = None
@@ -145,23 +154,37 @@ def _loose_links(sets: DataFrame, sketch: DataFrame) -> DataFrame:
         rows = common.stored(rows.join(sizes, "bucket").join(sketch, "node"), "buckets")
         small = rows.filter(F.col("n") <= SMALL_BUCKET).select("bucket", "node", "sketch")
         found = small.repartition("bucket").sortWithinPartitions("bucket").mapInArrow(_meeting, "a long, b long")
+        # A large bucket whose sets nearly all look similar to its first one is a group already; the few others join it
+        # and are compared with it exactly.  Any other large bucket is split.
         large = rows.filter(F.col("n") > SMALL_BUCKET)
-        last = depth == DEEPEST or large.isEmpty()
-        if last:
-            found = found.union(large.select(F.col("node").alias("a"), F.col("first").alias("b")))
-        found = common.stored(found.distinct(), "links")
+        firsts = large.filter("node = first").select("bucket", F.col("sketch").alias("first_sketch"))
+        beside = large.select("bucket", "sketch").join(firsts, "bucket").mapInArrow(_beside_first, "bucket long, others long")
+        buckets = common.stored(beside.groupBy("bucket").agg(F.sum("others").alias("others")), "large-buckets")
+        mixed = buckets.filter(F.col("others") > SMALL_BUCKET)
+        last = depth == DEEPEST or mixed.isEmpty()
+        done = large if last else large.join(buckets.filter(F.col("others") <= SMALL_BUCKET), "bucket", "left_semi")
+        found = common.stored(found.union(done.select(F.col("node").alias("a"), F.col("first").alias("b"))).distinct(), "links")
         met = found if met is None else met.union(found)
         if last:
             return met
+        # A set's sketch serves all of its buckets at once.
+        deeper = large.join(mixed, "bucket", "left_semi").groupBy("node").agg(
+            F.collect_list("bucket").alias("buckets"), F.any_value("sketch").alias("sketch"))
+        rows = common.stored(
+            deeper.mapInArrow(_split, "node long, buckets array<long>").select("node", F.explode("buckets").alias("bucket")), "buckets")
 
-        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if batch.num_rows:
-                    buckets = child_buckets(batch.column("bucket").to_numpy().view(np.uint64), common.matrix(batch.column("sketch"), "<u4"))
-                    yield pa.RecordBatch.from_arrays([batch.column("node"), pa.array(buckets, pa.list_(pa.int64()))], names=["node", "buckets"])
 
-        deeper = large.select("node", "bucket", "sketch").mapInArrow(split, "node long, buckets array<long>")
-        rows = common.stored(deeper.select("node", F.explode("buckets").alias("bucket")), "buckets")
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Replace the buckets of each set by all the buckets into which it goes from them."""
+    for batch in batches:
+        if batch.num_rows:
+            counts = pc.list_value_length(batch.column("buckets")).to_numpy()
+            sketch = np.repeat(common.matrix(batch.column("sketch"), "<u4"), counts, axis=0)
+            children = child_buckets(batch.column("buckets").flatten().to_numpy().view(np.uint64), sketch)
+            ends = np.cumsum([0, *map(len, children)])[np.append(0, np.cumsum(counts))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("node"), pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.concatenate(children)))],
+                names=["node", "buckets"])
 
 
 def _common_counts(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -202,7 +225,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
         order = np.argsort(nodes, kind="stable")
         place = np.empty(len(nodes), int)
         place[order] = np.arange(len(nodes))
-        label = _labels(np.arange(len(nodes)), place[a], place[b + (len(left) if i != j else 0)])
+        label = smallest_labels(np.arange(len(nodes)), place[a], place[b + (len(left) if i != j else 0)])
         weight = lambda side: side["copies"].to_numpy(float)
         links = alike @ weight(right)
         if i != j:
@@ -211,7 +234,7 @@ def _compare(group: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"node": [], "links": [], "label": []})
 
 
-def _exact_links(sets: DataFrame, shingles_of: DataFrame, loose: DataFrame) -> DataFrame:
+def _exact_links(sets: DataFrame, texts: DataFrame, loose: DataFrame) -> DataFrame:
     """For the sets of every loose group: ``node``, ``links`` and the exact group ``label``."""
     members = sets.select("node", "size", "copies").join(loose.withColumnRenamed("root", "loose"), "node")
     groups = members.groupBy("loose").agg(F.count("*").alias("m"), F.sum("size").alias("total"))
@@ -221,15 +244,15 @@ def _exact_links(sets: DataFrame, shingles_of: DataFrame, loose: DataFrame) -> D
     tasks = int(shingles // BLOCK_SHINGLES) + 1
     # Block i meets block j in the task (i, j); groups of one block share tasks.
     own = F.pmod(F.xxhash64("node"), F.col("blocks")).cast("int")
+    with_texts = members.withColumn("own", own).join(texts, "node").select("node", "copies", "loose", "blocks", "own", "text")
     placed = (
-        members.withColumn("own", own)
+        with_texts.mapInArrow(_with_shingles, "node long, copies long, loose long, blocks int, own int, shingles binary")
         .withColumn("with", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumns({"i": F.least("own", "with"), "j": F.greatest("own", "with")})
         .withColumn("task", F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("loose"), F.lit(tasks))).otherwise(F.xxhash64("loose", "i", "j")))
-        .join(shingles_of, "node")
     )
     compared = common.stored(
-        placed.select("task", "loose", "i", "j", "own", "node", "copies", "shingles", "blocks").groupBy("task")
+        placed.select("task", "loose", "i", "j", "own", "node", "copies", "shingles").groupBy("task")
         .applyInPandas(_compare, "node long, links long, label long"), "compared")
     totals = compared.groupBy("node").agg(F.sum("links").alias("links"), F.min("label").alias("label"))
     split = members.filter("blocks > 1").select("node")
@@ -253,11 +276,11 @@ def group_similar(docs: DataFrame, text_col: str = "text") -> DataFrame:
     rows = common.stored(numbered.mapInArrow(lambda b: _signed(b, text_col), schema), "shingle-sets")
     first = rows.filter("_size > 0").groupBy("_set").agg(F.min("_row").alias("node"), F.count("*").alias("copies"))
     first = common.stored(first, "distinct-sets")
-    of_row = lambda name: rows.select(F.col("_row").alias("node"), F.col(f"_{name}").alias(name))
+    of_row = lambda column, name: rows.select(F.col("_row").alias("node"), F.col(column).alias(name))
     sets = rows.select(F.col("_row").alias("node"), F.col("_size").alias("size"), F.col("_buckets").alias("buckets")).join(
         first.select("node", "copies"), "node")
-    loose = connected_components(_loose_links(sets, of_row("sketch")))
-    exact = _exact_links(sets, of_row("shingles"), loose)
+    loose = connected_components(_loose_links(sets, of_row("_sketch", "sketch")))
+    exact = _exact_links(sets, of_row(text_col, "text"), loose)
     known = first.join(exact, "node", "left").select(
         F.col("_set").alias("_key"), (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("_links"), F.coalesce("label", "node").alias("_group"))
     known = common.stored(known, "set-groups")
