@@ -348,8 +348,8 @@ def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
 STAND_INS = {"DAYS_BIRTH": -10000, "AMT_INCOME_TOTAL": 1.0, "AMT_CREDIT": 1.0}
 
 
-def score_requests(fitted: PipelineModel, requests: DataFrame) -> DataFrame:
-    """Score each request; one that cannot be scored gets its first reason and NULL scores.
+def score_requests(fitted: PipelineModel, requests: DataFrame, *keep: str) -> DataFrame:
+    """Score each request; one that cannot be scored gets its first reason and NULL scores. Columns in ``keep`` stay.
 
     A single pass over the requests, so it also runs on a stream: rejected rows
     carry stand-in inputs through the model and have their scores masked.
@@ -363,7 +363,7 @@ def score_requests(fitted: PipelineModel, requests: DataFrame) -> DataFrame:
         stand_in[c] = F.when(ok, F.col(c)).otherwise(value)
     scored = M.score(fitted, staged.withColumns(stand_in))
     return scored.select("request_id", "application_id", F.when(ok, F.col("probability")).alias("probability"),
-                         F.when(ok, F.col("prediction")).alias("prediction"), "reason")
+                         F.when(ok, F.col("prediction")).alias("prediction"), "reason", *keep)
 
 
 def _score_and_write(spark: SparkSession, root: str, fitted: PipelineModel, job: str) -> DataFrame:

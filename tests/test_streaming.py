@@ -6,6 +6,7 @@ import datetime as dt
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from riskbeam.streaming import requests as rq
@@ -64,3 +65,22 @@ def test_daily_counts_count_redeliveries_once_and_late_rows_in_their_day(spark):
     got = {(str(r.day), r.channel): (r.requests, r.late) for r in rq.daily_counts(spark, out).collect()}
     assert got == {("2026-01-01", "web"): (2, 1), ("2026-01-03", "web"): (1, 0)}
     assert rq.daily_counts(spark, out).filter(F.col("requests") > 2).count() == 0
+
+
+@pytest.mark.parametrize("files_per_trigger", [1, 5])
+def test_old_files_and_late_redeliveries_count_once(spark, files_per_trigger):
+    base = tempfile.mkdtemp(prefix="old-")
+    landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    # Made-up arrivals: request 1 is redelivered 30 days later, request 3 lies in a file 29 days behind the newest.
+    land(spark, landing, [(1, 1, t(1, 1), t(1, 1), "web", 1.0)], 1)
+    land(spark, landing, [(1, 1, t(1, 1), t(31, 1), "web", 1.0), (2, 2, t(31, 1), t(31, 1), "web", 1.0)], 2)
+    land(spark, landing, [(3, 3, t(2, 1), t(2, 1), "web", 1.0)], 3)
+    rq.daily_counts_stream(spark, landing, schema, out, ckpt, files_per_trigger)
+    land(spark, landing, [(3, 3, t(2, 1), t(31, 2), "web", 1.0)], 4)
+    rq.daily_counts_stream(spark, landing, schema, out, ckpt, files_per_trigger)
+    # A lost checkpoint replays everything that has landed.
+    rq.daily_counts_stream(spark, landing, schema, out, f"{base}/second", files_per_trigger)
+    got = {str(r.day): (r.requests, r.late) for r in rq.daily_counts(spark, out).collect()}
+    assert got == {"2026-01-01": (1, 0), "2026-01-02": (1, 0), "2026-01-31": (1, 0)}
