@@ -3,9 +3,10 @@
 Documents are compared by the Jaccard similarity of their sets of five-word
 shingles.  The join splits the sets into buckets: each bucket samples a few
 positions of the sets' min-hash sketches, and sets that agree in such a token
-meet again in a smaller bucket.  Small buckets are compared by sketch, large
-ones are split further, and independent runs repeat it until a pair at the
-threshold is missed less often than once in a thousand.
+meet again in a smaller bucket.  Small buckets are compared by sketch.  Large
+ones are split further, unless nearly all their sets look like the first one.
+Independent runs repeat it until a pair at the threshold is missed less often
+than once in a thousand.
 
 What meets there only has to be a superset.  It forms loose groups, and inside
 each of them every two sets are compared exactly, in blocks of bounded size.
