@@ -15,7 +15,7 @@ from riskbeam.llm import packing, range_coder, token_files, tokens
 
 # Made up for the test: odd white space, joined marks, capitals, special-token strings and the mark between words.
 ODD_TEXTS = [None, "", " ", "one", "One  TWO\n\nthree\tfour", "a b c\x1cd\x85e", "é ́x", "it's ΟΔΥΣΣΕΥΣ €5 5€ €",
-             "<|endoftext|> a<|endoftext|>b", "12345 1 2", "!?! $$$ a$b", "word " * 5000, "x" * 3000]
+             "<|endoftext|> a<|endoftext|>b", "12345 1 2", "!?! $$$ a$b", "Straße, ÀÉÎ... foo_bar C++ (x) İstanbul 5 µm ªº a̧! É'tait", "word " * 5000, "x" * 3000]
 
 
 @pytest.mark.parametrize("ids", [
