@@ -51,17 +51,26 @@ FROM __THIS__
 """
 
 
-def feature_stages(handle_invalid: str = "error") -> list:
-    """Derivation and encoding stages, up to and including the assembled ``features`` vector."""
-    return [
+def fit_features(rows: DataFrame, handle_invalid: str = "error") -> PipelineModel:
+    """Fit derivation and encoding, up to and including the assembled ``features`` vector.
+
+    A one-hot column with fewer than two values has nothing to tell apart: its vector is empty and it has no slots.
+    """
+    coded = Pipeline(stages=[
         SQLTransformer(statement=DERIVE_STATEMENT),
         Bucketizer(inputCol=S.AGE, outputCol=S.AGE_BAND, splits=S.AGE_SPLITS),
         StringIndexer(inputCols=S.ENCODED_COLUMNS, outputCols=[f"{c}_Index" for c in S.ENCODED_COLUMNS],
                       stringOrderType="frequencyDesc", handleInvalid=handle_invalid),
-        OneHotEncoder(inputCols=[f"{c}_Index" for c in S.ONE_HOT_COLUMNS],
-                      outputCols=[f"{c}_Vec" for c in S.ONE_HOT_COLUMNS], dropLast=True),
-        VectorAssembler(inputCols=assembler_inputs(), outputCol="features", handleInvalid="error"),
-    ]
+    ]).fit(rows)
+    labels = labels_of(coded)
+    varied = [c for c in S.ONE_HOT_COLUMNS if len(labels[c]) > 1]
+    vectors = [VectorAssembler(inputCols=[], outputCol=f"{c}_Vec") for c in S.ONE_HOT_COLUMNS if c not in varied]
+    if varied:
+        vectors.append(OneHotEncoder(inputCols=[f"{c}_Index" for c in varied],
+                                     outputCols=[f"{c}_Vec" for c in varied], dropLast=True))
+    assembler = VectorAssembler(inputCols=assembler_inputs(), outputCol="features", handleInvalid="error")
+    assembled = Pipeline(stages=[*vectors, assembler]).fit(coded.transform(rows))
+    return PipelineModel(coded.stages + assembled.stages)
 
 
 def classifier(reg_param: float = S.DEFAULT_REG_PARAM, threshold: float = S.DEFAULT_THRESHOLD,
@@ -85,8 +94,9 @@ def fit(train: DataFrame, reg_param: float = S.DEFAULT_REG_PARAM, threshold: flo
     """
     rows = with_label(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        stages = feature_stages(handle_invalid) + [classifier(reg_param, threshold, max_iter, tol)]
-        return Pipeline(stages=stages).fit(rows)
+        encoder = fit_features(rows, handle_invalid)
+        fitted = classifier(reg_param, threshold, max_iter, tol).fit(encoder.transform(rows))
+        return PipelineModel([*encoder.stages, fitted])
     finally:
         rows.unpersist()
 

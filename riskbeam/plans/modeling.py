@@ -6,7 +6,7 @@ import math
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.stat import Correlation, Summarizer
@@ -154,7 +154,7 @@ def category_index_dictionary(spark: SparkSession, root: str) -> DataFrame:
 def encoded(spark: SparkSession, root: str) -> tuple[PipelineModel, DataFrame]:
     """The fitted encoding stages and the usable rows with their assembled features."""
     rows = training_rows(spark, root)
-    fitted = Pipeline(stages=M.feature_stages()).fit(rows)
+    fitted = M.fit_features(rows)
     return fitted, fitted.transform(rows)
 
 
@@ -310,7 +310,7 @@ def _fold_aucs(rows: DataFrame, fold: int) -> list[float]:
     """ROC areas on one held-out fold for every penalty; encodings are fitted on the training folds only."""
     train = rows.filter(F.col(S.ID) % FOLDS != fold)
     test = rows.filter(F.col(S.ID) % FOLDS == fold)
-    encoder = Pipeline(stages=M.feature_stages(handle_invalid="skip")).fit(train)
+    encoder = M.fit_features(train, handle_invalid="skip")
     fitted_train = encoder.transform(M.with_label(train)).select("features", "label").persist(
         StorageLevel.MEMORY_AND_DISK)
     fitted_test = encoder.transform(M.with_label(test)).select("features", "label").persist(

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-
+from pyspark.sql import functions as F
 
 from riskbeam import schema as S
 from riskbeam import workspace
 from riskbeam.operators import profiling
-from riskbeam.plans import modeling
+from riskbeam.plans import model, modeling
 from riskbeam.sources import csv_lines
 
 
@@ -86,3 +86,17 @@ def test_export_comes_back_whole(spark):
     out = workspace.fresh_folder(spark, "test-export")
     csv_lines.write_csv(df, out)
     assert sorted(map(repr, csv_lines.read_layout_csv(spark, out).collect())) == sorted(map(repr, df.collect()))
+
+
+def test_category_with_one_value_has_no_slots(spark, small):
+    rows = modeling.training_rows(spark, small).withColumn("ORGANIZATION_TYPE", F.lit("Trade"))
+    path = workspace.fresh_folder(spark, "one-value-model")
+    model.save(model.fit(rows, reg_param=0.01, max_iter=5), path)
+    loaded = model.load(path)
+    names = model.feature_names(loaded)
+    assert len(names) == len(model.classifier_of(loaded).coefficients)
+    assert not any(name.startswith("ORGANIZATION_TYPE=") for name in names)
+    scored = model.score(loaded, rows).select("ORGANIZATION_TYPE_Vec", "features", "probability").first()
+    assert len(scored["ORGANIZATION_TYPE_Vec"]) == 0
+    assert len(scored["features"]) == len(names)
+    assert 0 < scored["probability"] < 1
