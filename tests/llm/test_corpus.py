@@ -76,6 +76,19 @@ def test_repeated_passages_are_cut_from_later_documents(make_documents):
     assert passages.without_repeats(make_documents([])).count() == 0
 
 
+@pytest.mark.parametrize("edit", ["insert", "delete"])
+def test_short_near_copies_are_found_with_a_word_more_or_less(make_documents, edit):
+    rng = np.random.default_rng(13)
+    rows, around = [], lambda p: " ".join([*prose(rng, 70), *p, *prose(rng, 70)])
+    for i in range(200):
+        passage = prose(rng, 51 + i % 10)
+        middle = len(passage) // 2
+        near = [*passage[:middle], "more", *passage[middle:]] if edit == "insert" else [*passage[:middle], *passage[middle + 1 :]]
+        rows += [(2 * i, around(passage), "s"), (2 * i + 1, around(near), "s")]
+    got = {r["doc_id"]: r["text"] for r in passages.without_repeats(make_documents(rows).coalesce(1)).collect()}
+    assert sum(len(got[i].split()) == 140 for i in range(1, 400, 2)) >= 0.97 * 200
+
+
 def test_quality_is_learned_from_labels(spark, make_documents):
     rng = np.random.default_rng(10)
     good = [" ".join(prose(rng, 150)) + "." for _ in range(120)]
