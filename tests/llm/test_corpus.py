@@ -76,6 +76,19 @@ def test_repeated_passages_are_cut_from_later_documents(make_documents):
     assert passages.without_repeats(make_documents([])).count() == 0
 
 
+def test_passages_around_a_common_phrase_are_cut(make_documents):
+    """The first document has the phrase alone, two later ones a longer passage around it."""
+    rng = np.random.default_rng(12)
+    rows, around = [], lambda p: " ".join([*prose(rng, 70), *p, *prose(rng, 70)])
+    for i in range(40):
+        phrase, side = prose(rng, 45), 5 + i % 3
+        passage = [*prose(rng, side), *phrase, *prose(rng, side)]
+        rows += [(3 * i + n, around(p), "s") for n, p in enumerate([phrase, passage, passage])]
+    got = {r["doc_id"]: r["text"] for r in passages.without_repeats(make_documents(rows).coalesce(1)).collect()}
+    assert all(got[i] == t for i, t, _ in rows if i % 3 < 2)
+    assert [i for i in range(2, 120, 3) if len(got[i].split()) != 140] == []
+
+
 @pytest.mark.parametrize("edit", ["insert", "delete"])
 def test_short_near_copies_are_found_with_a_word_more_or_less(make_documents, edit):
     rng = np.random.default_rng(13)
