@@ -8,6 +8,7 @@ junk can so decide about a document, or be outweighed.
 
 from __future__ import annotations
 
+from bisect import bisect
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -131,7 +132,9 @@ def fit(x: np.ndarray, bags: np.ndarray, label: np.ndarray, seed: int = 0) -> At
 def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> AttentionModel | None:
     """Fit on the documents of at most ``TRAINING_DOCUMENTS`` labels, picked by a hash of ``doc_id``, and ``TRAINING_PASSAGES`` passages.
 
-    Null labels are left out.  Without labels of both kinds there is nothing to
+    Every picked document takes part.  If they have too many passages, the
+    longest ones give fewer, picked by a hash too, so the order of the files
+    does not matter.  Null labels are left out.  Without labels of both kinds there is nothing to
     learn, and the result is None.
     """
     picked = labels.filter(F.col(label_col).isNotNull()).select(
@@ -144,24 +147,26 @@ def train(docs: DataFrame, labels: DataFrame, label_col: str = "quality") -> Att
             at = 0
             for group in common.text_groups(batch.column(1)):
                 x, bags = encode_passages(group)
-                ends = np.cumsum(bags)
+                begins, keys = np.cumsum(bags) - bags, batch.column(0).slice(at, len(group))
+                spread = [b + np.argsort(common.mix(np.arange(n, dtype=np.uint64), key))[:TRAINING_PASSAGES] for b, n, key in zip(begins, bags, keys.to_pylist())]
                 yield pa.RecordBatch.from_arrays(
-                    [batch.column(0).slice(at, len(group)), batch.column(2).slice(at, len(group)),
-                     pa.array([x[e - n : e].astype(np.float16).tobytes() for e, n in zip(ends, bags)], pa.binary())], names=["key", "label", "x"])
+                    [keys, batch.column(2).slice(at, len(group)),
+                     pa.array([x[rows].astype(np.float16).tobytes() for rows in spread], pa.binary())], names=["key", "label", "x"])
                 at += len(group)
 
-    bags, labels, passages, total = [], [], [], 0
+    found, most, total = [], TRAINING_PASSAGES, 0
     for row in some.mapInArrow(encoded, "key long, label double, x binary").toLocalIterator():
-        x = np.frombuffer(row["x"], np.float16).reshape(-1, FEATURES)
-        total += len(x)
+        found.append((row["key"], row["label"], np.frombuffer(row["x"], np.float16).reshape(-1, FEATURES)[:most].copy()))
+        total += len(found[-1][2])
         if total > TRAINING_PASSAGES:
-            break
-        passages.append(x)
-        bags.append(len(x))
-        labels.append(row["label"])
-    if len(set(labels)) < 2:
+            bags = np.array([len(x) for _, _, x in found])
+            most = max(bisect(range(1, most), TRAINING_PASSAGES, key=lambda m: np.minimum(bags, m).sum()), 1)
+            found = [(key, label, x[:most].copy() if len(x) > most else x) for key, label, x in found]
+            total = sum(len(x) for _, _, x in found)
+    found.sort(key=lambda f: f[0])
+    if len({label for _, label, _ in found}) < 2:
         return None
-    return fit(np.concatenate(passages).astype(np.float32), np.array(bags), np.array(labels, np.float32))
+    return fit(np.concatenate([x for _, _, x in found]).astype(np.float32), np.array([len(x) for _, _, x in found]), np.array([label for _, label, _ in found], np.float32))
 
 
 def quality_score(model: AttentionModel | None, text: str | Column) -> Column:

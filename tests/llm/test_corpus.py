@@ -116,6 +116,16 @@ def test_quality_is_learned_from_labels(spark, make_documents):
     assert quality.train_on_labels(docs, labels.filter("quality = 1")) is None
 
 
+def test_quality_is_learned_from_all_picked_documents_in_any_order(spark, make_documents, monkeypatch):
+    monkeypatch.setattr(quality, "TRAINING_PASSAGES", 200)
+    rng = np.random.default_rng(11)
+    texts = [" ".join(prose(rng, 1500 if i else 30_000)) + "." for i in range(60)] + [" | ".join(w + "$$$" for w in prose(rng, 300)) for _ in range(60)]
+    labels = spark.createDataFrame([(i, int(i < 60)) for i in range(120)], "doc_id long, quality int")
+    rows = [(i, t, "s") for i, t in enumerate(texts)]
+    one, other = (quality.train(make_documents(r).coalesce(1), labels) for r in (rows, rows[::-1]))
+    assert one is not None and all(np.array_equal(one.weights[k], other.weights[k]) for k in one.weights)
+
+
 PAGE = """<html><head><title>T</title><script>var a = "<p>no</p>";</script></head><body class="has-sidebar">
 <header><a href="/">Home</a></header><div class="cookie-notice">We use cookies, as everyone does, on this page.</div>
 <div id="wrap"><div class="story"><h1>A title</h1><p>First &amp; longest paragraph, with <b>bold</b>
