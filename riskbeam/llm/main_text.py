@@ -14,7 +14,7 @@ from __future__ import annotations
 import html
 import re
 from collections import defaultdict
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 import numpy as np
 import pandas as pd
@@ -50,6 +50,13 @@ ASIDE_NAMES = frozenset(
     "footer form gdpr login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo promotion recommended "
     "related replies reply search share sharing sidebar signup social sponsor sponsored subscribe toolbar topbar widget".split())
 MAIN_TAGS = frozenset("html body main article".split())
+HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+#: Names that are also topics; as the id of a section they come from its title.
+TOPICS = frozenset("copyright discussion login navigation notice related search share sharing social".split())
+#: A name that begins so tells how a page is laid out, not what the element is.
+LAYOUT = frozenset("has no with without".split())
+#: Weight of the score of text in an element whose name marks it as no article text.
+MARKED = 0.3
 
 #: Weights of a block's neighbours, nearest last, when path scores are smoothed.
 NEIGHBOURS = np.array([0.05, 0.25, 0.4, 0.25, 0.05])
@@ -63,34 +70,43 @@ LINKED = 0.5
 class Block:
     path: tuple[str, ...]
     aside: bool
+    marks: tuple[tuple[str, ...], ...] = ()
     parts: list[str] = field(default_factory=list)
     linked: int = 0
     text: str = ""
 
 
-def _names(attributes: str) -> tuple[str, bool]:
-    """Class and id of an element as part of its path, and whether they mark it as no article text."""
+def _names(tag: str, attributes: str) -> tuple[str, bool, bool]:
+    """Class and id of an element as part of its path, whether it is no article text, and whether its names say so."""
     values = {m[1].lower(): m[2] or m[3] or m[4] or "" for m in ATTRIBUTE.finditer(attributes)}
     named = f"{values.get('class', '')} {values.get('id', '')}".strip()
     hidden = "display:none" in values.get("style", "").replace(" ", "").lower() or values.get("aria-hidden") == "true"
-    aside = hidden or values.get("role", "").lower() in ASIDE_ROLES or any(p.lower() in ASIDE_NAMES for p in NAME_PART.findall(named))
-    return named, aside
+    marked = False
+    if tag not in MAIN_TAGS | HEADINGS:
+        for kind in ("class", "id"):
+            listed = ASIDE_NAMES - TOPICS if kind == "id" and tag == "section" else ASIDE_NAMES
+            for name in values.get(kind, "").split():
+                parts = [p.lower() for p in NAME_PART.findall(name)]
+                marked |= bool(parts) and parts[0] not in LAYOUT and any(p in listed for p in parts)
+    return named, hidden or values.get("role", "").lower() in ASIDE_ROLES, marked
 
 
 def blocks(page: str) -> list[Block]:
     """The blocks of text of a page in page order; tags left open are closed as browsers close them."""
-    open_: list[tuple[str, str, bool]] = []  # tag, step of the path, whether it or an element around it is no article text
+    # Tag, step of the path, whether it or an element around it is no article text, and whether its names say so.
+    open_: list[tuple[str, str, bool, bool]] = []
     found: list[Block] = []
     block = None
 
     def add(text: str) -> None:
         nonlocal block
         if block is None:
-            steps = tuple(step for tag, step, _ in open_ if tag not in INLINE)
-            block = Block(steps, bool(open_) and open_[-1][2])
+            steps = tuple(step for tag, step, _, _ in open_ if tag not in INLINE)
+            marks = tuple(tuple(o[1] for o in open_[: i + 1]) for i, o in enumerate(open_) if o[3])
+            block = Block(steps, bool(open_) and open_[-1][2], marks)
             found.append(block)
         block.parts.append(text)
-        if any(tag == "a" for tag, _, _ in open_):
+        if any(o[0] == "a" for o in open_):
             block.linked += len(text.strip())
 
     def close(at: int) -> None:
@@ -119,7 +135,7 @@ def blocks(page: str) -> list[Block]:
             continue
         if tag not in INLINE:
             # A paragraph ends where the next block begins, and takes the inline elements left open in it along.
-            at = next((i for i, (t, _, _) in enumerate(open_) if t == "p"), None)
+            at = next((i for i, o in enumerate(open_) if o[0] == "p"), None)
             if at is not None:
                 close(at)
         if tag in CLOSED_BY_LIKE:
@@ -131,11 +147,11 @@ def blocks(page: str) -> list[Block]:
                     break
         if m["attributes"].rstrip().endswith("/") and tag not in INLINE:
             continue
-        named, aside = _names(m["attributes"]) if m["attributes"].strip() else ("", False)
+        named, aside, marked = _names(tag, m["attributes"]) if m["attributes"].strip() else ("", False, False)
         inside = bool(open_) and open_[-1][2]
-        in_article = any(t in ("article", "main") for t, _, _ in open_)
+        in_article = any(t in ("article", "main") for t, *_ in open_)
         aside = tag in ASIDE_TAGS or (tag == "header" and not in_article) or (aside and tag not in MAIN_TAGS)
-        open_.append((tag, f"{tag}.{named}" if named else tag, inside or aside))
+        open_.append((tag, f"{tag}.{named}" if named else tag, inside or aside, marked))
     if last < len(page):
         add(page[last:])
     for b in found:
@@ -143,11 +159,8 @@ def blocks(page: str) -> list[Block]:
     return [b for b in found if b.text]
 
 
-def content(found: list[Block]) -> list[Block]:
-    """Select the blocks of the article by the scores of their tag paths."""
-    own = [b for b in found if not b.aside]
-    if not own:
-        return []
+def _selected(own: list[Block]) -> list[Block]:
+    """The blocks whose tag paths score as article text."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
     for b in own:
         length[b.path] += max(len(b.text) - b.linked, 0)
@@ -156,12 +169,29 @@ def content(found: list[Block]) -> list[Block]:
     ratios = np.array([[length[b.path] / count[b.path], marks[b.path] / count[b.path]] for b in own])
     padded = np.pad(ratios, ((2, 2), (0, 0)), mode="edge")
     smooth = sum(w * padded[i : i + len(own)] for i, w in enumerate(NEIGHBOURS))
-    fused = smooth[:, 0] * (1 + smooth[:, 1])
+    fused = smooth[:, 0] * (1 + smooth[:, 1]) * np.array([MARKED if b.marks else 1 for b in own])
     score = defaultdict(float)
     for b, s in zip(own, fused):
         score[b.path] += s / count[b.path]
     threshold = min(fused.mean(), fused.std() or fused.mean())
-    chosen = [b for b in own if score[b.path] >= threshold] or own
+    return [b for b in own if score[b.path] >= threshold] or own
+
+
+def content(found: list[Block]) -> list[Block]:
+    """Select the blocks of the article by the scores of their tag paths."""
+    own = [b for b in found if not b.aside]
+    if not own:
+        return []
+    # An element marked by its names goes, unless it holds most of the text that scores high all the same.
+    chosen, held = _selected(own), defaultdict(int)
+    for b in chosen:
+        for mark in b.marks:
+            held[mark] += len(b.text)
+    most = sum(len(b.text) for b in chosen) / 2
+    own = [replace(b, marks=()) for b in own if all(held[mark] > most for mark in b.marks)]
+    if not own:
+        return []
+    chosen = _selected(own)
     # The article's element is the deepest one that holds most of the selected text.
     held, total = defaultdict(int), sum(len(b.text) for b in chosen)
     for b in chosen:

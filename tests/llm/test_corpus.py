@@ -142,6 +142,14 @@ def test_page_text_is_the_article():
     assert [main_text.main_text(p) for p in (None, "", "<p></p>", "<", "plain  text")] == ["", "", "", "<", "plain text"]
 
 
+@pytest.mark.parametrize("wrapper", ["content has-sidebar", "no-sidebar", "sidebar-left"])
+def test_names_alone_do_not_drop_the_article(wrapper):
+    long = "This is a long paragraph of the article, with commas, and it goes on for a while, as articles do."
+    page = f"""<body><div class="menu"><a href="/">Home</a></div><div class="{wrapper}"><p>{long}</p><h2 id="how-to-share-files">How to share files</h2>
+<p>{long}</p><section id="discussion"><p>{long}</p></section><div class="share-buttons">Share this</div></div></body>"""
+    assert main_text.main_text(page).split("\n\n") == [long, "How to share files", long, long]
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
