@@ -12,6 +12,7 @@ its blocks are kept but for those marked as something else.
 from __future__ import annotations
 
 import html
+import os
 import re
 from collections import defaultdict
 from dataclasses import dataclass, field, replace
@@ -60,9 +61,7 @@ MARKED = 0.3
 
 #: Weights of a block's neighbours, nearest last, when path scores are smoothed.
 NEIGHBOURS = np.array([0.05, 0.25, 0.4, 0.25, 0.05])
-#: Share of the selected text that the article's element holds at least.
-HELD = 0.8
-#: A block with more of its text in links is a list of links.
+#: A path with more of its text in links is a list of links.
 LINKED = 0.5
 
 
@@ -159,6 +158,10 @@ def blocks(page: str) -> list[Block]:
     return [b for b in found if b.text]
 
 
+def _tag(step: str) -> str:
+    return step.partition(".")[0]
+
+
 def _selected(own: list[Block]) -> list[Block]:
     """The blocks whose tag paths score as article text."""
     length, marks, count = defaultdict(int), defaultdict(int), defaultdict(int)
@@ -192,13 +195,24 @@ def content(found: list[Block]) -> list[Block]:
     if not own:
         return []
     chosen = _selected(own)
-    # The article's element is the deepest one that holds most of the selected text.
-    held, total = defaultdict(int), sum(len(b.text) for b in chosen)
-    for b in chosen:
-        for depth in range(len(b.path)):
-            held[b.path[:depth]] += len(b.text)
-    root = max((p for p in held if held[p] >= HELD * total), key=len, default=())
-    return [b for b in own if b.path[: len(root)] == root and b.linked <= LINKED * len(b.text)]
+    # The article's element holds all selected text; an article or main element around it is taken whole.
+    root = tuple(os.path.commonprefix([b.path[:-1] for b in chosen]))
+    whole = [i for i, step in enumerate(root) if _tag(step) in ("article", "main")]
+    root = root[: whole[-1] + 1] if whole else root
+    # A title may stand beside the element that holds the text.
+    inside = [b for b in own if b.path[: len(root)] == root or (b.path and _tag(b.path[-1]) == "h1" and b.path[:-1] == root[: len(b.path) - 1])]
+    text, linked = defaultdict(int), defaultdict(int)
+    for b in inside:
+        text[b.path] += len(b.text)
+        linked[b.path] += b.linked
+    # Paths that mostly hold links are lists of links, but a linked heading belongs to the text that follows it.
+    kept, follows = [], False
+    for b in reversed(inside):
+        heading = bool(b.path) and _tag(b.path[-1]) in HEADINGS
+        follows = linked[b.path] <= LINKED * text[b.path] or (heading and follows)
+        if follows:
+            kept.append(b)
+    return kept[::-1]
 
 
 def main_text(page: str | None) -> str:

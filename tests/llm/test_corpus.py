@@ -150,6 +150,14 @@ def test_names_alone_do_not_drop_the_article(wrapper):
     assert main_text.main_text(page).split("\n\n") == [long, "How to share files", long, long]
 
 
+def test_title_and_siblings_stay_in_the_article():
+    long = "This is a long paragraph of the article, with commas, and it goes on for a while, as articles do."
+    page = f"""<body><ul class="menu"><li><a href="/">Home</a></li></ul><article><h1><a href="/a">A title</a></h1><div class="content">{f"<p>{long}</p>" * 8}
+<ul><li>Someone, 2020, on articles in general.</li><li><a href="/b">Another source</a></li></ul></div><section><p>{long}</p></section></article></body>"""
+    assert main_text.main_text(page).split("\n\n") == [
+        "A title", *[long] * 8, "Someone, 2020, on articles in general.", "Another source", long]
+
+
 def test_pipeline_keeps_the_columns_of_documents(spark, small):
     docs = spark.read.parquet(f"{small}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
