@@ -29,9 +29,6 @@ REG_PATH = [0.3, 0.1, 0.04, 0.035, 0.01, 0.003]
 CV_PENALTIES = [0.3, 0.1, 0.03, 0.01, 0.003]
 SWEEP_THRESHOLDS = [round(0.05 * i, 2) for i in range(1, 11)]
 FOLDS = 5
-# Cross-validation compares mean ROC areas, which settle well before the coefficients do.
-CV_MAX_ITER = 100
-CV_TOLERANCE = 1e-6
 
 
 def training_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -318,7 +315,7 @@ def _fold_aucs(rows: DataFrame, fold: int) -> list[float]:
     try:
         aucs = []
         for p in CV_PENALTIES:
-            lr = M.classifier(reg_param=p, max_iter=CV_MAX_ITER, tol=CV_TOLERANCE).fit(fitted_train)
+            lr = M.classifier(reg_param=p).fit(fitted_train)
             aucs.append(evaluation.roc_auc(M.probability_of_default(lr.transform(fitted_test))))
         return aucs
     finally:

@@ -138,3 +138,11 @@ def test_request_reasons_and_masked_scores(spark, small):
     assert got[5].reason == "zero_income" and got[5].probability is None
     assert got[6].reason == "null:CODE_GENDER"
     assert "never seen sector" not in known["ORGANIZATION_TYPE"]
+
+
+def test_cross_validation_fits_as_long_as_other_models(spark, small, monkeypatch):
+    made, classifier = [], M.classifier
+    monkeypatch.setattr(M, "classifier", lambda **given: made.append(classifier(**given)) or made[-1])
+    monkeypatch.setattr(modeling, "CV_PENALTIES", modeling.CV_PENALTIES[:1])
+    modeling._fold_aucs(modeling.training_rows(spark, small), 0)
+    assert [(m.getMaxIter(), m.getTol()) for m in made] == [(M.MAX_ITER, M.TOLERANCE)]
