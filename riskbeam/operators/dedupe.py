@@ -1,6 +1,6 @@
 """Deduplication and latest-record selection.
 
-Each is one hash aggregation on its key, so Spark combines copies map-side
+Each is one aggregation on its key, so Spark combines copies map-side
 before the shuffle and a hot key is reduced to one partial row per task.
 """
 
@@ -49,6 +49,13 @@ def first_arrivals(requests: DataFrame) -> DataFrame:
     ).select("request_id", "received_at", "_first.*").select(*requests.columns)
 
 
+def newest_rows(df: DataFrame, key: str, order: list[str]) -> DataFrame:
+    """The whole row of each key that is last by ``order``; rows equal in key and order count as copies."""
+    others = [c for c in df.columns if c != key]
+    last = F.max_by(F.struct(*others), F.struct(*order))
+    return df.groupBy(key).agg(last.alias("_last")).select(key, "_last.*").select(*df.columns)
+
+
 def latest_requests(requests: DataFrame) -> DataFrame:
     """The current request of each application: latest submission, then larger request id.
 

@@ -152,11 +152,10 @@ def pivot_counts(df: DataFrame, row: str, col: str = S.TARGET, values: list | No
                  prefix: str = "target_") -> DataFrame:
     """Counts by ``row`` with one column per value of ``col``; an empty cell is NULL.
 
-    Passing ``values`` spares Spark the extra job that discovers them.
+    Passing ``values`` spares Spark the extra job that discovers them; without it every value gets a column.
     """
-    values = [0, 1] if values is None else values
     pivoted = df.groupBy(row).pivot(col, values).count()
-    return pivoted.select(row, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in values])
+    return pivoted.select(row, *[F.col(f"`{v}`").alias(f"{prefix}{v}") for v in pivoted.columns[1:]])
 
 
 def band_default_rate(df: DataFrame, band: str = S.AGE_BAND, target: str = S.TARGET) -> DataFrame:

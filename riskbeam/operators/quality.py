@@ -12,6 +12,17 @@ from pyspark.sql import types as T
 from riskbeam import schema as S
 
 
+def not_finite(c: str) -> Column:
+    """True for NaN and the infinities, which would make the engineered columns undefined."""
+    return F.isnan(c) | F.col(c).isin(float("inf"), float("-inf"))
+
+
+def input_checks(c: str) -> list[Column]:
+    """What is wrong with one model input: missing, or not a finite number."""
+    checks = [F.when(F.col(c).isNull(), F.lit(f"null:{c}"))]
+    return checks + [F.when(not_finite(c), F.lit(f"not_finite:{c}"))] if c in S.DOUBLE_COLUMNS else checks
+
+
 def range_reasons() -> list[Column]:
     """Checks on values that make an engineered column undefined or out of its bands."""
     birth = F.col("DAYS_BIRTH")
@@ -26,7 +37,7 @@ def range_reasons() -> list[Column]:
 def training_reasons(target: str = S.TARGET) -> Column:
     """Every reason a labelled row is unusable, in check order; an empty array for a usable row."""
     checks = [F.when(F.col(target).isNull() | ~F.col(target).isin(0, 1), F.lit("target"))]
-    checks += [F.when(F.col(c).isNull(), F.lit(f"null:{c}")) for c in S.MODEL_INPUT_COLUMNS]
+    checks += [check for c in S.MODEL_INPUT_COLUMNS for check in input_checks(c)]
     checks += range_reasons()
     return F.array_compact(F.array(*checks))
 
@@ -36,6 +47,8 @@ def usable_condition(target: str = S.TARGET) -> Column:
     cond = F.col(target).isin(0, 1)
     for c in S.MODEL_INPUT_COLUMNS:
         cond = cond & F.col(c).isNotNull()
+        if c in S.DOUBLE_COLUMNS:
+            cond = cond & ~not_finite(c)
     birth = F.col("DAYS_BIRTH")
     cond = (cond & (birth >= S.DAYS_BIRTH_MIN) & (birth < S.DAYS_BIRTH_MAX)
             & (F.col("AMT_INCOME_TOTAL") != 0) & (F.col("AMT_CREDIT") != 0))
@@ -55,12 +68,12 @@ def unusable(df: DataFrame, key: str = S.ID) -> DataFrame:
 def scoring_reason(known: dict[str, list[str]]) -> Column:
     """The first reason a request cannot be scored, or NULL.
 
-    Per model input in layout order: missing, then (for encoded columns) a value
-    the model never saw, compared exactly as stored; then the range checks.
+    Per model input in layout order: missing, not a finite number (``not_finite:COL``), then (for
+    encoded columns) a value the model never saw, compared exactly as stored; then the range checks.
     """
     checks = []
     for c in S.MODEL_INPUT_COLUMNS:
-        checks.append(F.when(F.col(c).isNull(), F.lit(f"null:{c}")))
+        checks += input_checks(c)
         if c in known:
             checks.append(F.when(~F.col(c).isin(*known[c]), F.lit(f"unseen:{c}")))
     return F.coalesce(*checks, *range_reasons())

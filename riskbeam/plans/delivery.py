@@ -26,6 +26,14 @@ def load_application_csv(spark: SparkSession, root: str) -> DataFrame:
     return load_lines(spark, tables.lines(spark, root), out)
 
 
+def load_csv_folder(spark: SparkSession, folder: str, out: str) -> DataFrame:
+    """Typed rows of every well-formed line in the files below a folder, however the lines are spread over them.
+
+    Both tables are written under ``out``: the typed rows, and the malformed lines with their file, text and reason.
+    """
+    return load_lines(spark, csv_lines.scan_text(spark, folder), out).select(*S.LAYOUT_COLUMNS)
+
+
 def parse_application_records(spark: SparkSession, root: str) -> DataFrame:
     """The first ten fields of every line, split at every comma, typed where they parse."""
     return csv_lines.parse_records(tables.lines(spark, root))

@@ -402,7 +402,7 @@ def score_drift_by_day(spark: SparkSession, root: str) -> DataFrame:
 def matched_outcomes(spark: SparkSession, root: str) -> DataFrame:
     """Applications with a known current outcome whose current request was scored by the weak model."""
     current = current_outcomes_with_requests(spark, root)
-    scores = weak_request_scores(spark, root).select("request_id", "probability")
+    scores = score_requests_weak_batch(spark, root).filter(F.col("probability").isNotNull()).select("request_id", "probability")
     return current.join(scores, "request_id").select(
         "application_id", F.col("TARGET").cast("double").alias("label"), "probability")
 

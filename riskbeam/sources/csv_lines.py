@@ -26,8 +26,12 @@ SHAPES = ["blank", "header", "too_few", "too_many", "bad_number", "well_formed"]
 
 
 def scan_text(spark: SparkSession, path: str) -> DataFrame:
-    """One row per line of a file or folder, as ``value: string``."""
-    return spark.read.text(path)
+    """One row per line of a file, or of all files below a folder: ``file_name``, its path, and ``value``.
+
+    Lines end at line feeds only.  As everywhere in Spark, files and folders whose names begin with ``_`` or ``.`` are left out.
+    """
+    lines = spark.read.option("recursiveFileLookup", True).option("lineSep", "\n").text(path)
+    return lines.select(F.col("_metadata.file_path").alias("file_name"), "value")
 
 
 def scan_csv(spark: SparkSession, path: str, schema: T.StructType | None = S.LAYOUT_SCHEMA,
@@ -158,7 +162,8 @@ def split_outcomes(parsed: DataFrame, keys: list[str] = ("file_name", "line_no")
 
 
 def write_outcomes(parsed: DataFrame, path: str) -> None:
-    split_outcomes(parsed).write.partitionBy("outcome").parquet(path)
+    keys = [c for c in KEY_SCHEMA.names if c in parsed.columns]
+    split_outcomes(parsed, keys).write.partitionBy("outcome").parquet(path)
 
 
 KEY_SCHEMA = T.StructType().add("file_name", "string").add("line_no", "long")
@@ -206,7 +211,7 @@ def parse_records(lines: DataFrame, value: str = "value", sep: str = ",") -> Dat
     Missing or empty fields and numbers that do not parse as their type are NULL;
     later fields are ignored.  Every line gives a row.
     """
-    parts = F.split(without_trailing_cr(F.col(value)), sep, -1)
+    parts = F.split(without_trailing_cr(F.col(value)), f"\\Q{sep}\\E", -1)
     cols = {}
     for i, (name, dtype) in enumerate(RECORD_FIELDS):
         field = F.get(parts, i)
