@@ -64,6 +64,23 @@ def mark_complete(spark: SparkSession, folder: str) -> None:
     fs.create(mark).close()
 
 
+def publish_text(spark: SparkSession, folder: str, name: str, text: str) -> None:
+    """Write a small file under a name that it gets only once it is whole; an existing file of that name stays."""
+    fs, draft = _file_system(spark, f"{folder}/.{uuid.uuid4().hex}")
+    stream = fs.create(draft)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if not fs.rename(draft, _file_system(spark, f"{folder}/{name}")[1]):
+        raise FileExistsError(f"{folder}/{name} was published by another writer")
+
+
+def newest_file(spark: SparkSession, folder: str) -> str | None:
+    """Path of the file whose name sorts last in a folder, drafts aside; None if there is none."""
+    fs, path = _file_system(spark, folder)
+    names = [s.getPath().getName() for s in fs.listStatus(path)] if fs.exists(path) else []
+    return max((f"{folder}/{n}" for n in names if not n.startswith(".")), default=None)
+
+
 def table_state(spark: SparkSession, path: str) -> str:
     """A digest of the names, sizes and times of a table's files, which changes whenever the table does."""
     fs, table = _file_system(spark, path)

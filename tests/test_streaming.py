@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbeam.streaming import requests as rq
+from riskbeam.streaming.merged import merged_table
 
 UTC = dt.timezone.utc
 SCHEMA = "request_id bigint, application_id bigint, submitted_at timestamp, received_at timestamp, " \
@@ -35,19 +36,17 @@ def test_upsert_keeps_newest_submission(spark):
     base = tempfile.mkdtemp(prefix="upsert-")
     landing, out, ckpt = f"{base}/landing", f"{base}/out", f"{base}/ckpt"
     os.makedirs(landing)
-    order, payload = ["submitted_at", "request_id"], ["received_at", "channel", "AMT_CREDIT"]
+    order, schema = ["submitted_at", "request_id"], spark.createDataFrame([], SCHEMA).schema
     # Made-up requests: application 1 is amended, then an older amendment arrives late;
     # application 2 is redelivered; application 3 has two requests with the same submission time.
     land(spark, landing, [(10, 1, t(1), t(1), "web", 100.0), (20, 2, t(1), t(1), "web", 200.0)], 1)
-    rq.upsert_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema, "application_id", order, payload,
-                     out, ckpt)
+    rq.upsert_stream(spark, landing, schema, "application_id", order, out, ckpt)
     land(spark, landing, [(11, 1, t(3), t(3), "mobile", 110.0), (20, 2, t(1), t(4), "web", 200.0),
                           (30, 3, t(2), t(2), "branch", 300.0), (31, 3, t(2), t(2), "branch", 310.0)], 2)
     land(spark, landing, [(12, 1, t(2), t(5), "web", 120.0)], 3)
-    rq.upsert_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema, "application_id", order, payload,
-                     out, ckpt)
+    rq.upsert_stream(spark, landing, schema, "application_id", order, out, ckpt)
     got = {r.application_id: (r.request_id, r.AMT_CREDIT) for r in
-           rq.current_table(spark, out, "application_id", order, payload).collect()}
+           merged_table(spark, out).collect()}
     assert got == {1: (11, 110.0), 2: (20, 200.0), 3: (31, 310.0)}
 
 
