@@ -21,14 +21,15 @@ from pyspark.ml.feature import (
     VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskbeam import schema as S
+from riskbeam import workspace
 from riskbeam.operators.encoding import REPAIRED_DAYS_EMPLOYED, assembler_inputs, slot_names
 
-# Enough iterations for the optimizer to reach its tolerance on these inputs.
-MAX_ITER = 200
+# Far more iterations than the optimizer needs to reach its tolerance; a fit that uses them all is an error.
+MAX_ITER = 1000
 TOLERANCE = 1e-9
 
 
@@ -81,6 +82,14 @@ def classifier(reg_param: float = S.DEFAULT_REG_PARAM, threshold: float = S.DEFA
                               standardization=True, fitIntercept=True, family="binomial")
 
 
+def fit_to_tolerance(lr: LogisticRegression, data: DataFrame) -> LogisticRegressionModel:
+    """Fit, and raise if the optimizer ran out of ``MAX_ITER`` iterations, as its result is then no minimum."""
+    fitted = lr.fit(data)
+    if lr.getMaxIter() == MAX_ITER and fitted.summary.totalIterations >= MAX_ITER:
+        raise RuntimeError(f"the fit with penalty {lr.getRegParam()} did not reach its tolerance in {MAX_ITER} iterations")
+    return fitted
+
+
 def with_label(df: DataFrame) -> DataFrame:
     return df.withColumn("label", F.col(S.TARGET).cast("double"))
 
@@ -95,7 +104,7 @@ def fit(train: DataFrame, reg_param: float = S.DEFAULT_REG_PARAM, threshold: flo
     rows = with_label(train).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         encoder = fit_features(rows, handle_invalid)
-        fitted = classifier(reg_param, threshold, max_iter, tol).fit(encoder.transform(rows))
+        fitted = fit_to_tolerance(classifier(reg_param, threshold, max_iter, tol), encoder.transform(rows))
         return PipelineModel([*encoder.stages, fitted])
     finally:
         rows.unpersist()
@@ -107,7 +116,7 @@ def fit_logistic(df: DataFrame, max_iter: int = MAX_ITER, reg_param: float = S.D
     """Fit the elastic-net logistic regression alone on a frame with ``features`` and ``label``."""
     lr = classifier(reg_param, threshold, max_iter, tol)
     lr.setElasticNetParam(elastic_net)
-    return lr.fit(df)
+    return fit_to_tolerance(lr, df)
 
 
 def coefficients_table(model: PipelineModel):
@@ -145,13 +154,24 @@ def score(model: PipelineModel, df: DataFrame) -> DataFrame:
     return probability_of_default(model.transform(df))
 
 
-def save(model: PipelineModel, path: str) -> None:
-    """Write the fitted pipeline, encodings included, to a new folder."""
-    model.write().save(path)
+def save(model: PipelineModel, path: str, overwrite: bool = False) -> None:
+    """Write the fitted pipeline, encodings included, to a folder.
+
+    A folder that holds a model already is an error, unless ``overwrite`` is set.  The
+    new model then takes the earlier one's place once it is whole; until then, and if
+    writing breaks off, the earlier one is loaded.  Its files stay.
+    """
+    spark = SparkSession.active()
+    if not overwrite and workspace.newest_version(spark, path):
+        raise FileExistsError(f"{path} holds a model; set overwrite to replace it")
+    folder = workspace.new_version(path)
+    model.write().save(folder)
+    workspace.mark_complete(spark, folder)
 
 
 def load(path: str) -> PipelineModel:
-    return PipelineModel.load(path)
+    """The model last saved to a folder."""
+    return PipelineModel.load(workspace.newest_version(SparkSession.active(), path) or path)
 
 
 def with_threshold(model: PipelineModel, threshold: float) -> PipelineModel:

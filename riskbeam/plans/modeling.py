@@ -133,14 +133,15 @@ def threshold_sweep(spark: SparkSession, root: str) -> DataFrame:
 
 def model_save_and_reload(spark: SparkSession, root: str) -> DataFrame:
     """Save the default model, load it back, and score every usable application with both."""
-    fitted = M.fit(training_rows(spark, root), S.DEFAULT_REG_PARAM, S.DEFAULT_THRESHOLD)
+    rows = workspace.cut_lineage(training_rows(spark, root))
+    fitted = M.fit(rows, S.DEFAULT_REG_PARAM, S.DEFAULT_THRESHOLD)
     path = workspace.job_folder(spark, "model_save_and_reload", root)
     M.save(fitted, path)
     reloaded = M.load(path)
-    rows = training_rows(spark, root)
-    a = M.score(fitted, rows).select(S.ID, "probability")
-    b = M.score(reloaded, rows).select(S.ID, F.col("probability").alias("reloaded_probability"))
-    return a.join(b, S.ID).withColumn("same", F.col("probability") == F.col("reloaded_probability"))
+    scored = M.score(fitted, rows).select(*rows.columns, F.col("probability").alias("saved"))
+    return M.score(reloaded, scored).select(
+        S.ID, F.col("saved").alias("probability"), F.col("probability").alias("reloaded_probability"),
+        (F.col("saved") == F.col("probability")).alias("same"))
 
 
 def category_index_dictionary(spark: SparkSession, root: str) -> DataFrame:
@@ -263,7 +264,7 @@ def regularization_path(spark: SparkSession, root: str) -> DataFrame:
         StorageLevel.MEMORY_AND_DISK)
 
     def point(p: float):
-        lr = M.classifier(reg_param=p, threshold=S.DEFAULT_THRESHOLD).fit(data)
+        lr = M.fit_to_tolerance(M.classifier(reg_param=p, threshold=S.DEFAULT_THRESHOLD), data)
         scored = M.probability_of_default(lr.transform(data))
         acc = evaluation.accuracy(scored).first()["accuracy"]
         auc = evaluation.roc_auc(scored)
@@ -292,7 +293,7 @@ def _fit_and_measure(train: DataFrame, test: DataFrame, reg_param: float, thresh
 
 def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
     """Train the weak model on four fifths of the usable rows and measure it on the fifth with id % 5 = 0."""
-    rows = training_rows(spark, root)
+    rows = workspace.cut_lineage(training_rows(spark, root))
     test = rows.filter(F.col(S.ID) % FOLDS == 0)
     train = rows.filter(F.col(S.ID) % FOLDS != 0)
     _, scored, skipped = _fit_and_measure(train, test, S.WEAK_REG_PARAM, S.WEAK_THRESHOLD)
@@ -315,7 +316,7 @@ def _fold_aucs(rows: DataFrame, fold: int) -> list[float]:
     try:
         aucs = []
         for p in CV_PENALTIES:
-            lr = M.classifier(reg_param=p).fit(fitted_train)
+            lr = M.fit_to_tolerance(M.classifier(reg_param=p), fitted_train)
             aucs.append(evaluation.roc_auc(M.probability_of_default(lr.transform(fitted_test))))
         return aucs
     finally:

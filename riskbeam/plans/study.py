@@ -57,7 +57,10 @@ def missing_value_report(spark: SparkSession, root: str) -> DataFrame:
 
 def describe_columns(spark: SparkSession, root: str) -> DataFrame:
     """Summaries of raw DAYS_EMPLOYED, DAYS_BIRTH and AGE."""
-    apps = clean_applications(spark, root)
+    return described(clean_applications(spark, root))
+
+
+def described(apps: DataFrame) -> DataFrame:
     return profiling.describe_columns(apps, {
         "DAYS_EMPLOYED": F.col("DAYS_EMPLOYED"),
         "DAYS_BIRTH": F.col("DAYS_BIRTH"),
@@ -95,8 +98,11 @@ def sentinel_share_by_income_type(spark: SparkSession, root: str) -> DataFrame:
 
 def age_band_target_pivot(spark: SparkSession, root: str) -> DataFrame:
     """Applications by age band (NULL its own band) and target, one column per target."""
-    apps = with_age_band(clean_applications(spark, root, F.col(S.TARGET).isNotNull()))
-    return profiling.pivot_counts(apps, S.AGE_BAND, S.TARGET, [0, 1])
+    return pivoted(clean_applications(spark, root, F.col(S.TARGET).isNotNull()))
+
+
+def pivoted(apps: DataFrame) -> DataFrame:
+    return profiling.pivot_counts(with_age_band(apps.filter(F.col(S.TARGET).isNotNull())), S.AGE_BAND, S.TARGET, [0, 1])
 
 
 def age_band_default_rate(spark: SparkSession, root: str) -> DataFrame:
@@ -121,12 +127,18 @@ def duplicate_application_report(spark: SparkSession, root: str) -> DataFrame:
 
 def working_set_first_rows(spark: SparkSession, root: str, n: int = S.TRAINING_ROWS) -> DataFrame:
     """The n applications with the smallest ids; a top-k, not a sort of the table."""
-    return clean_applications(spark, root).orderBy(S.ID).limit(n)
+    return applications_with(spark, root, tables.applications(spark, root).select(S.ID).distinct().orderBy(S.ID).limit(n))
 
 
 def working_set_any_rows(spark: SparkSession, root: str, n: int = S.EXPLORATION_ROWS) -> DataFrame:
     """Any n distinct applications, as the study's capped load takes them."""
-    return clean_applications(spark, root).limit(n)
+    return applications_with(spark, root, tables.applications(spark, root).select(S.ID).distinct().limit(n))
+
+
+def applications_with(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
+    """The applications of a bounded set of ids, which is sent to the table, so that only their rows are shuffled."""
+    picked = tables.applications(spark, root).join(F.broadcast(ids), S.ID, "left_semi")
+    return dedupe.dedupe_applications(picked)
 
 
 def feature_columns(spark: SparkSession, root: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from riskbeam import schema as S
 from riskbeam import workspace
-from riskbeam.operators import evaluation, quality
+from riskbeam.operators import evaluation, profiling, quality
 from riskbeam.plans import delivery, modeling, study
 from riskbeam.plans import model as M
 from riskbeam.sources import tables
@@ -24,21 +24,22 @@ def _long(df: DataFrame, section: str, item: Column, metrics: list[str]) -> Data
 def exploration_report(spark: SparkSession, root: str) -> DataFrame:
     """The whole study in one long table: class balance, missing values, summaries,
     sentinel cohorts, age pivot, model coefficients, confusion matrix and accuracy."""
+    apps = workspace.cut_lineage(study.clean_applications(spark, root))
     fitted = modeling.default_model(spark, root)
     lr = M.classifier_of(fitted)
     coefficients = [("(intercept)", float(lr.intercept))] + list(
         zip(M.feature_names(fitted), [float(w) for w in lr.coefficients.toArray()]))
     coef_df = spark.createDataFrame(coefficients, "item string, coefficient double")
-    scored = modeling.training_scores(fitted, modeling.training_rows(spark, root))
+    scored = modeling.training_scores(fitted, quality.usable(apps))
     parts = [
-        _long(study.class_distribution(spark, root), "class_balance", F.col(S.TARGET), ["count", "percentage"]),
-        _long(study.missing_value_report(spark, root), "missing_values", F.col("column_name"),
+        _long(profiling.class_distribution(apps), "class_balance", F.col(S.TARGET), ["count", "percentage"]),
+        _long(profiling.missing_report(apps), "missing_values", F.col("column_name"),
               ["null_count", "null_percent"]),
-        _long(study.describe_columns(spark, root), "summaries", F.col("column_name"),
+        _long(study.described(apps), "summaries", F.col("column_name"),
               ["count", "mean", "stddev", "min", "max"]),
-        _long(study.sentinel_default_rate(spark, root), "sentinel_cohorts", F.col("is_sentinel"),
+        _long(profiling.sentinel_default_rate(apps), "sentinel_cohorts", F.col("is_sentinel"),
               ["applications", "defaults", "default_rate_pct"]),
-        _long(study.age_band_target_pivot(spark, root), "age_pivot", F.col(S.AGE_BAND), ["target_0", "target_1"]),
+        _long(study.pivoted(apps), "age_pivot", F.col(S.AGE_BAND), ["target_0", "target_1"]),
         _long(coef_df, "coefficients", F.col("item"), ["coefficient"]),
         _long(evaluation.confusion_matrix(scored), "confusion_matrix",
               F.concat_ws("/", F.col("label").cast("string"), F.col("prediction").cast("string")), ["count"]),

@@ -46,8 +46,13 @@ def job_folder(spark: SparkSession, job: str, source: str | None = None) -> str:
     replacing them, so nothing written before is ever removed; versions sort
     by creation time.
     """
+    return new_version(_job_base(spark, job, source))
+
+
+def new_version(base: str) -> str:
+    """A new folder below ``base``; its name sorts after those of earlier versions."""
     stamp = int(time.time() * 1000)
-    return f"{_job_base(spark, job, source)}/v-{stamp:013d}-{uuid.uuid4().hex[:8]}"
+    return f"{base}/v-{stamp:013d}-{uuid.uuid4().hex[:8]}"
 
 
 COMPLETE = "_COMPLETE"
@@ -95,7 +100,11 @@ def table_state(spark: SparkSession, path: str) -> str:
 def latest_version(spark: SparkSession, job: str, source: str | None = None,
                    marker: str = COMPLETE) -> str | None:
     """The newest complete version written by ``job`` for ``source``, or None."""
-    base = _job_base(spark, job, source)
+    return newest_version(spark, _job_base(spark, job, source), marker)
+
+
+def newest_version(spark: SparkSession, base: str, marker: str = COMPLETE) -> str | None:
+    """The newest complete version below ``base``, or None."""
     jvm = spark.sparkContext._jvm
     jpath = jvm.org.apache.hadoop.fs.Path(base)
     fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())

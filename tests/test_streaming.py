@@ -8,7 +8,9 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
+from riskbeam.schema import LAYOUT_SCHEMA
 from riskbeam.streaming import requests as rq
 from riskbeam.streaming.merged import merged_table
 
@@ -83,3 +85,55 @@ def test_old_files_and_late_redeliveries_count_once(spark, files_per_trigger):
     rq.daily_counts_stream(spark, landing, schema, out, f"{base}/second", files_per_trigger)
     got = {str(r.day): (r.requests, r.late) for r in rq.daily_counts(spark, out).collect()}
     assert got == {"2026-01-01": (1, 0), "2026-01-02": (1, 0), "2026-01-31": (1, 0)}
+
+
+def test_a_repeated_batch_changes_nothing(spark):
+    base = tempfile.mkdtemp(prefix="repeat-")
+    landing, out = f"{base}/landing", f"{base}/out"
+    os.makedirs(landing)
+    schema, order = spark.createDataFrame([], SCHEMA).schema, ["submitted_at", "request_id"]
+    # Made-up requests of 30 applications, most of them amended in the second file.
+    land(spark, landing, [(i, i, t(1), t(1), "web", 1.0 * i) for i in range(30)], 1)
+    land(spark, landing, [(100 + i, i, t(2), t(2), "web", 2.0 * i) for i in range(5, 30)], 2)
+    rq.upsert_stream(spark, landing, schema, "application_id", order, out, f"{base}/first")
+    before = sorted(merged_table(spark, out).collect())
+    # A new checkpoint runs every batch again.
+    rq.upsert_stream(spark, landing, schema, "application_id", order, out, f"{base}/second")
+    assert sorted(merged_table(spark, out).collect()) == before
+    assert {r.application_id: r.request_id for r in before} == {i: i if i < 5 else 100 + i for i in range(30)}
+
+
+def test_a_broken_batch_leaves_the_table(spark):
+    """Files that no published list names are not part of the table."""
+    base = tempfile.mkdtemp(prefix="broken-")
+    landing, out = f"{base}/landing", f"{base}/out"
+    os.makedirs(landing)
+    schema = spark.createDataFrame([], SCHEMA).schema
+    land(spark, landing, [(1, 1, t(1), t(1), "web", 1.0)], 1)
+    rq.upsert_stream(spark, landing, schema, "application_id", ["submitted_at", "request_id"], out, f"{base}/ckpt")
+    merged_table(spark, out).withColumn("bucket", F.lit(0)).write.partitionBy("bucket").parquet(f"{out}/data/000000000009-broken")
+    assert merged_table(spark, out).count() == 1
+
+
+@pytest.mark.parametrize("outcomes_first", [True, False])
+def test_labels_do_not_depend_on_arrival_order(spark, outcomes_first):
+    base = tempfile.mkdtemp(prefix="labels-")
+    names = [f.name for f in LAYOUT_SCHEMA if f.name != "TARGET"]
+    requests = spark.createDataFrame([], SCHEMA.replace(", AMT_CREDIT double", "")).schema.fields + [LAYOUT_SCHEMA[n] for n in names]
+    requests = T.StructType(requests)
+    outcomes = T.StructType().add("application_id", "long").add("observed_at", "timestamp").add("TARGET", "integer")
+    # Made up for the test: application 1 is amended and corrected, 2 loses its result, 3 has no outcome, 4 no request.
+    asked = [(10, 1, t(1), t(1), "web"), (11, 1, t(3), t(3), "web"), (20, 2, t(1), t(1), "web"), (30, 3, t(1), t(1), "web")]
+    told = [(1, t(20), 0), (1, t(25), 1), (1, t(20), 0), (2, t(20), 1), (2, t(21), None), (4, t(20), 1)]
+
+    def deliver(name, rows, schema):
+        spark.createDataFrame(rows, schema).coalesce(1).write.mode("append").parquet(f"{base}/{name}")
+
+    for name, schema in (("requests", requests), ("outcomes", outcomes)):
+        deliver(name, [], schema)
+    steps = [("requests", [(*r, *[None] * len(names)) for r in asked], requests), ("outcomes", told, outcomes)]
+    for step in reversed(steps) if outcomes_first else steps:
+        deliver(*step)
+        rq.label_stream(spark, f"{base}/requests", requests, f"{base}/outcomes", outcomes, f"{base}/out", f"{base}/ckpt")
+    got = rq.labelled_requests(spark, f"{base}/out").collect()
+    assert [(r.application_id, r.request_id, r.TARGET, r.observed_at.day) for r in got] == [(1, 11, 1, 25)]
