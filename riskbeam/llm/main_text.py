@@ -27,8 +27,10 @@ from riskbeam.sources.tables import table_path
 #: A comment, an element whose content is no text, or a tag.
 MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
-    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|object|math|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
-    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:[^'\">]|\"[^\"]*+\"|'[^']*+')*+)>"
+    r"|<(?:svg|math)\b[^>]*+(?<=/)>"
+    r"|<(?P<raw>script|style|noscript|template|svg|iframe|textarea|select|object|annotation|title)\b[^>]*+>.*?(?:</(?P=raw)\s*+>|\Z)"
+    # A quote opens a value only after an equals sign; elsewhere, as in title=don't, it is a character like others.
+    r"|<(?P<end>/?)(?P<tag>[a-z][a-z0-9:-]*+)(?P<attributes>(?:=\s*+\"[^\"]*+\"|=\s*+'[^']*+'|[^>])*+)>"
     r"|<[/!?]?[a-z][^>]*+>|<[!?/][^>]*+>",
     re.S | re.I,
 )
@@ -36,10 +38,14 @@ ATTRIBUTE = re.compile(r"([a-z-]+)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([^\s\"'>]+))
 NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 PUNCTUATION = re.compile(r"[.,;:!?。，、！？…]")
 
+#: Text of two sentences or more, or one long sentence, as in a linked quotation.
+SENTENCES = re.compile(r"[.!?…][\"'”’»)]*\s+\S.*[.!?…][\"'”’»)]*\Z|\A.{80,}[.!?…][\"'”’»)]*\Z", re.S)
+
 #: Elements without an end tag.
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements that stay inside a block of text.
-INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr".split())
+INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup td th time tt u var wbr "
+                   "math mfrac mi mn mo mover mroot mrow ms msqrt msub msubsup msup mtext munder semantics".split())
 #: Elements that a new element of the named kinds closes.
 CLOSED_BY_LIKE = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th"}, "th": {"td", "th"}, "option": {"option"}}
 #: Elements and roles that never hold article text.
@@ -54,6 +60,14 @@ MAIN_TAGS = frozenset("html body main article".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 #: Names that are also topics; as the id of a section they come from its title.
 TOPICS = frozenset("copyright discussion login navigation notice related search share sharing social".split())
+#: Words behind the one that says what an element is, as in comment-list or footer-links.
+PARTS_OF = frozenset(
+    "area articles author bar block body bottom box btn button buttons col column container content group header icons inner item items left legal "
+    "link links list main message outer panel posts primary region right row secondary section slot stories text thread title top unit wrap wrapper".split())
+#: Names of a page's own header, which an article can have too.
+PAGE_HEADER = frozenset("header masthead".split())
+#: A line that states who owns the page.
+COPYRIGHT_LINE = re.compile(r"(?:copyright\s*)?(?:©|\(c\)|(?<=copyright )\d{4}).{0,200}\Z", re.I | re.S)
 #: A name that begins so tells how a page is laid out, not what the element is.
 LAYOUT = frozenset("has no with without".split())
 #: Weight of the score of text in an element whose name marks it as no article text.
@@ -86,7 +100,12 @@ def _names(tag: str, attributes: str) -> tuple[str, bool, bool]:
             listed = ASIDE_NAMES - TOPICS if kind == "id" and tag == "section" else ASIDE_NAMES
             for name in values.get(kind, "").split():
                 parts = [p.lower() for p in NAME_PART.findall(name)]
-                marked |= bool(parts) and parts[0] not in LAYOUT and any(p in listed for p in parts)
+                if not parts or parts[0] in LAYOUT:
+                    continue
+                # The last word says what the element is: copyright-law is about law, site-footer is a footer.
+                while len(parts) > 1 and parts[-1] in PARTS_OF and parts[-1] not in listed:
+                    parts.pop()
+                marked |= parts[-1] in listed
     return named, hidden or values.get("role", "").lower() in ASIDE_ROLES, marked
 
 
@@ -149,7 +168,8 @@ def blocks(page: str) -> list[Block]:
         named, aside, marked = _names(tag, m["attributes"]) if m["attributes"].strip() else ("", False, False)
         inside = bool(open_) and open_[-1][2]
         in_article = any(t in ("article", "main") for t, *_ in open_)
-        aside = tag in ASIDE_TAGS or (tag == "header" and not in_article) or (aside and tag not in MAIN_TAGS)
+        page_header = tag == "header" or (tag in ("div", "section", "table") and not PAGE_HEADER.isdisjoint(named.lower().split()))
+        aside = tag in ASIDE_TAGS or (page_header and not in_article) or (aside and tag not in MAIN_TAGS)
         open_.append((tag, f"{tag}.{named}" if named else tag, inside or aside, marked))
     if last < len(page):
         add(page[last:])
@@ -201,11 +221,12 @@ def content(found: list[Block]) -> list[Block]:
     root = root[: whole[-1] + 1] if whole else root
     # A title may stand beside the element that holds the text.
     inside = [b for b in own if b.path[: len(root)] == root or (b.path and _tag(b.path[-1]) == "h1" and b.path[:-1] == root[: len(b.path) - 1])]
+    inside = [b for b in inside if any(_tag(step) in ("article", "main") for step in b.path) or not COPYRIGHT_LINE.match(b.text)]
     text, linked = defaultdict(int), defaultdict(int)
     for b in inside:
         text[b.path] += len(b.text)
-        linked[b.path] += b.linked
-    # Paths that mostly hold links are lists of links, but a linked heading belongs to the text that follows it.
+        linked[b.path] += 0 if SENTENCES.search(b.text) else b.linked
+    # Paths that mostly hold links without sentences are lists of links, but a linked heading belongs to the text that follows it.
     kept, follows = [], False
     for b in reversed(inside):
         heading = bool(b.path) and _tag(b.path[-1]) in HEADINGS
