@@ -1,20 +1,19 @@
 """Repair of incoming rows before scoring: known spellings for categories, medians for missing numbers.
 
 Distinct values are few beside the rows, so spellings are normalized once for
-each value.  Medians are exact: values are counted, sorted over the cluster and
-looked up at half of the count, so no task holds a whole column.
+each value.  Medians are exact.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbeam import schema as S
 from riskbeam.operators.encoding import value_counts
 from riskbeam.operators.quality import normalize_spelling
-from riskbeam.workspace import cut_lineage
+from riskbeam.operators.ranks import values_at
 
 #: The 36 columns that a request shares with the training table.
 REQUEST_COLUMNS = [c for c in S.LAYOUT_COLUMNS if c != S.TARGET]
@@ -37,17 +36,8 @@ def lower_medians(df: DataFrame, cols: list[str] = REPAIRED_NUMBERS) -> dict[str
         return F.when(known, F.col(c).cast("double"))
 
     cells = df.select(F.inline(F.array(*[F.struct(F.lit(c).alias("name"), value(c).alias("value")) for c in cols])))
-    counted = cells.filter(F.col("value").isNotNull()).groupBy("name", "value").agg(F.count(F.lit(1)).alias("n"))
-    ordered = cut_lineage(counted.repartitionByRange("name", "value").withColumn("part", F.spark_partition_id()))
-    whole = Window.partitionBy("name")
-    earlier = whole.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    pieces = ordered.groupBy("name", "part").agg(F.sum("n").alias("rows")).select(
-        "name", "part", F.sum("rows").over(whole).alias("all"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("before"), "rows")
-    # Only the piece of each column that holds its median is looked through.
-    middle = pieces.filter((F.col("before") * 2 < F.col("all")) & ((F.col("before") + F.col("rows")) * 2 >= F.col("all")))
-    running = F.sum("n").over(Window.partitionBy("name", "part").orderBy("value")) + F.col("before")
-    reached = ordered.join(middle, ["name", "part"]).withColumn("upto", running).filter(F.col("upto") * 2 >= F.col("all"))
-    return {r["name"]: r["value"] for r in reached.groupBy("name").agg(F.min("value").alias("value")).collect()}
+    medians = values_at(cells.filter(F.col("value").isNotNull()), [(1, 2)])
+    return {name: values[0] for name, values in medians.items()}
 
 
 def known_spellings(requests: DataFrame, dictionary: DataFrame) -> DataFrame:
