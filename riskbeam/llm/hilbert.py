@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbeam.llm import common
+from riskbeam.operators.ranks import values_at
 
 SHARDS = 24
 CELL_BITS = 5
@@ -51,12 +52,20 @@ def curve_index(cells: np.ndarray, bits: int) -> np.ndarray:
     return index
 
 
-def _as_number(df: DataFrame, name: str) -> Column:
-    """A number in the order of the column; text is ordered by its first seven bytes."""
+def _cells(df: DataFrame, name: str, bits: int) -> tuple[Column, np.ndarray]:
+    """A number in the order of a column, and the limits between its cells in those numbers.
+
+    A text's number is how many of the exact limits lie below it, so texts that begin alike are told apart.
+    """
     if isinstance(df.schema[name].dataType, T.StringType):
-        head = F.rpad(F.substring(F.hex(F.encode(F.col(name), "utf-8")), 1, 14), 14, "0")
-        return F.conv(head, 16, 10).cast("double")
-    return F.col(name).cast("double")
+        texts = df.select(F.lit(name).alias("name"), F.col(name).alias("value")).filter(F.col(name).isNotNull())
+        cuts = values_at(texts, [(i, 1 << bits) for i in range(1, 1 << bits)]).get(name, [])
+        below = sum((F.when(F.col(name) > cut, 1).otherwise(0) for cut in cuts), F.lit(0))
+        return F.when(F.col(name).isNotNull(), below).cast("double"), np.arange((1 << bits) - 1, dtype=float)
+    number = F.col(name).cast("double")
+    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
+    limits = df.agg(F.percentile_approx(number, shares, LIMIT_ACCURACY)).first()[0]
+    return number, np.array(limits or [], float)
 
 
 def hilbert_shards(df: DataFrame, dimensions: list[str], tie: str, shards: int = SHARDS, bits: int = CELL_BITS) -> DataFrame:
@@ -68,16 +77,14 @@ def hilbert_shards(df: DataFrame, dimensions: list[str], tie: str, shards: int =
     ``shard`` or ``slot`` is replaced.
     """
     df = df.drop("shard", "slot")
-    shares = [i / (1 << bits) for i in range(1, 1 << bits)]
-    limits = df.agg(*[F.percentile_approx(_as_number(df, d), shares, LIMIT_ACCURACY).alias(f"d{i}") for i, d in enumerate(dimensions)]).first()
-    limits = [np.array(x if x is not None else [], float) for x in limits]
+    columns, limits = zip(*[_cells(df, d, bits) for d in dimensions])
 
     @F.pandas_udf("long")
     def place(numbers: pd.DataFrame) -> pd.Series:
         cells = [np.where(v.isna(), 0, np.searchsorted(cuts, v.to_numpy(float), "left")) for (_, v), cuts in zip(numbers.items(), limits)]
         return pd.Series(curve_index(np.stack(cells, 1), bits))
 
-    numbers = F.struct(*[_as_number(df, d).alias(f"d{i}") for i, d in enumerate(dimensions)])
+    numbers = F.struct(*[c.alias(f"d{i}") for i, c in enumerate(columns)])
     ordered = common.in_order(df.withColumn("_curve", place(numbers)), [F.col("_curve"), F.col(tie)], "hilbert-shards")
     rows = ordered.count()
     rank = F.col("_row") + F.col("_before")

@@ -105,3 +105,13 @@ def test_words_are_counted_at_ascii_white_space(spark):
     # Made up for the test: a no-break space joins words.
     df = spark.createDataFrame([(" a\tb\nc  d ",), ("x y",), ("",), (None,)], "text string")
     assert [r[0] for r in df.select(mixing.word_count("text")).collect()] == [4, 1, 0, 0]
+
+
+def test_sources_that_begin_alike_lie_in_few_shards(spark):
+    # Eight sources whose names differ in their last letters only, and one null.
+    rows = [(i, f"https://site{i % 8}.org", i * 7919 % 1000) for i in range(8000)] + [(8000, None, 1)]
+    df = spark.createDataFrame(rows, "id long, source string, size long")
+    got = hilbert.hilbert_shards(df, ["source", "size"], "id", shards=16)
+    found = got.groupBy("source").agg(F.count_distinct("shard").alias("shards"), F.count("*").alias("rows")).collect()
+    assert sum(r.rows for r in found) == 8001
+    assert max(r.shards for r in found) <= 6
