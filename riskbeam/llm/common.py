@@ -17,7 +17,7 @@ from riskbeam.sources.tables import table_path
 ROW_BITS = 33
 SHINGLE_WORDS = 5
 #: Texts are hashed in groups of at most so many bytes, which bounds a worker's memory; a longer text is a group of its own.
-GROUP_BYTES = 1 << 21
+GROUP_BYTES = 1 << 19
 
 
 def documents(spark: SparkSession, root: str, *columns: str) -> DataFrame:
@@ -33,7 +33,7 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     an executor never replays the work behind them.
     """
     path = workspace.fresh_folder(df.sparkSession, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -25,6 +25,8 @@ from pyspark.sql import types as T
 
 from riskbeam.llm import common
 
+#: Texts are counted in groups of at most so many bytes; larger groups send fewer counts on.
+GROUP_BYTES = 1 << 21
 #: Factor between the counts of two levels.
 STEP = 1.5
 #: Bits set for each level; a probe for a level that was not entered hits with a chance of 1 in 2 ** BITS.
@@ -111,7 +113,7 @@ def _word_counts(texts: DataFrame, buckets: int) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in common.text_groups(batch.column(0)):
+            for group in common.text_groups(batch.column(0), GROUP_BYTES):
                 keys, counts = _summed(_tokens(group)[0])
                 yield _packed(_bucket(keys, buckets), keys, counts)
 
@@ -153,7 +155,7 @@ def _pair_filters(texts: DataFrame, buckets: int, frequent: np.ndarray) -> DataF
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for group in common.text_groups(batch.column(0)):
+            for group in common.text_groups(batch.column(0), GROUP_BYTES):
                 tokens, pairs, _ = _tokens(group)
                 place = _pair_buckets(tokens, pairs, buckets, frequent).astype(np.uint64)
                 keys, counts = _summed(place << np.uint64(32) | pairs & np.uint64(0xFFFFFFFF))
@@ -258,7 +260,7 @@ def score(docs: DataFrame, model: Model, key: str = "doc_id", text: str = "text"
             part = shared.value
             for batch in batches:
                 at = 0
-                for group in common.text_groups(batch.column("text")):
+                for group in common.text_groups(batch.column("text"), GROUP_BYTES):
                     tokens, pairs, lengths = _tokens(group)
                     place = _pair_buckets(tokens, pairs, buckets, frequent)
                     mine = np.flatnonzero((place >= first) & (place < end))

@@ -89,6 +89,36 @@ def test_passages_around_a_common_phrase_are_cut(make_documents):
     assert [i for i in range(2, 120, 3) if len(got[i].split()) != 140] == []
 
 
+def test_every_repeated_passage_is_found_and_no_other(spark, make_documents):
+    """Texts cut from a few common ones at any place, held against all 50 words in a row of all earlier texts."""
+    rng = np.random.default_rng(14)
+    common, texts = [prose(rng, 150) for _ in range(6)], []
+    for i in range(240):
+        words = prose(rng, int(rng.integers(0, 60)))
+        for _ in range(int(rng.integers(0, 4))):
+            source, begin = common[rng.integers(6)], int(rng.integers(0, 120))
+            words += source[begin : begin + int(rng.integers(20, 75))] + prose(rng, int(rng.integers(1, 40)))
+        texts.append(words)
+    docs = make_documents([(i, " ".join(t), "s") for i, t in enumerate(texts)]).select(F.col("doc_id").alias("doc"), "text")
+    covered = [np.zeros(len(t), bool) for t in texts]
+    for r in passages.repeated_passages(docs).collect():
+        before = " ".join(texts[r["doc"]]).encode()[: r["first"]].decode().count(" ")
+        inside = " ".join(texts[r["doc"]]).encode()[r["first"] : r["last"]].decode().split()
+        covered[r["doc"]][before : before + len(inside)] = True
+        earlier = shingle_set(" ".join(texts[r["original"]]))
+        assert r["original"] < r["doc"] and len(inside) >= 50
+        assert len(shingle_set(" ".join(inside)) & earlier) >= 0.8 * (len(inside) - 4)
+    seen, repeated = set(), 0
+    for words, marks in zip(texts, covered):
+        windows = [tuple(words[i : i + 50]) for i in range(len(words) - 49)]
+        for i, window in enumerate(windows):
+            if window in seen:
+                repeated += 1
+                assert marks[i : i + 50].all()
+        seen |= set(windows)
+    assert repeated > 500
+
+
 @pytest.mark.parametrize("edit", ["insert", "delete"])
 def test_short_near_copies_are_found_with_a_word_more_or_less(make_documents, edit):
     rng = np.random.default_rng(13)
