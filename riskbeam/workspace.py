@@ -12,6 +12,8 @@ import os
 import tempfile
 import time
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -134,3 +136,14 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise a frame in the shared checkpoint folder, so a lost executor does not replay its lineage."""
     shared_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+@contextmanager
+def passing_folder(spark: SparkSession, job: str) -> Iterator[str]:
+    """A new folder for tables that only the steps within need; it is removed at the end."""
+    folder = fresh_folder(spark, job)
+    try:
+        yield folder
+    finally:
+        fs, made = _file_system(spark, folder)
+        fs.delete(made, True)
