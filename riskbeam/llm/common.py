@@ -32,7 +32,11 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     Later jobs then start from files that every executor can reach, so losing
     an executor never replays the work behind them.
     """
-    path = workspace.fresh_folder(df.sparkSession, job)
+    return written(df, workspace.fresh_folder(df.sparkSession, job))
+
+
+def written(df: DataFrame, path: str) -> DataFrame:
+    """Write a frame to a folder and read it back."""
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
