@@ -65,3 +65,10 @@ def test_declared_and_inferred_types(spark):
     assert inferred.columns == S.LAYOUT_COLUMNS and inferred.schema["AMT_CREDIT"].dataType.simpleString() == "int"
     with pytest.raises(ValueError):
         csv_lines.name_columns(declared.drop("TARGET"))
+
+
+def test_passing_folder_is_removed_at_the_end(spark):
+    with workspace.passing_folder(spark, "passing") as folder:
+        spark.range(3).write.parquet(f"{folder}/rows")
+        assert workspace.path_exists(spark, folder)
+    assert not workspace.path_exists(spark, folder)
