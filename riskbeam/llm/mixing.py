@@ -88,9 +88,9 @@ def mix(docs: DataFrame, source: str, size: str, identity: list[str], weights=WE
         F.struct(F.col("source").alias("name")).alias("_source"), "source_size", "target", *[f"last{c}" for c in range(copies)])
     times = sum((F.coalesce((F.col("_key") <= F.col(f"last{c}")).cast("int"), F.lit(0)) for c in range(copies)), F.lit(0))
     return (
-        docs.withColumns({"_key": key, "_own": F.struct(F.col(source).alias("name"))})
+        docs.select(F.struct("*").alias("_whole"), key.alias("_key"), F.struct(F.col(source).alias("name")).alias("_own"))
         .join(common.stored(cuts, "mix-cuts"), F.col("_own").eqNullSafe(F.col("_source")))
-        .select(*docs.columns, "source_size", "target", times.alias("copies"))
+        .select("_whole.*", "source_size", "target", times.alias("copies"))
     )
 
 

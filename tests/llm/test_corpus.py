@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from riskbeam.llm import main_text, passages, quality, similar
+from riskbeam.llm import main_text, mixing, passages, quality, similar
 
 
 def prose(rng, words: int) -> list[str]:
@@ -195,3 +195,27 @@ def test_pipeline_keeps_the_columns_of_documents(spark, small):
         assert kept.columns == docs.columns and kept.count() > 30, name
         assert stage(spark, docs.limit(0), small).count() == 0, name
     assert corpus_pipeline.run(spark, small).count() > 100
+
+
+CLASHING = ["doc", "last0", "_score", "_words", "_copy", "target", "source_size", "copies", "_row", "_group", "_links", "node", "spans", "key", "label"]
+
+
+@pytest.mark.parametrize("rows", [0, 14])
+def test_stages_keep_further_columns_whatever_their_names(spark, small, make_documents, rows):
+    texts = [None, "", " ".join(prose(np.random.default_rng(3), 30_000)), "same text here", "same text here"]
+    texts += [" ".join(prose(np.random.default_rng(i), 80)) for i in range(9)]
+    docs = make_documents([(i, t, "ab"[i % 2] if i else None) for i, t in enumerate(texts)][:rows])
+    docs = docs.withColumns({name: F.concat(F.lit(name), F.col("doc_id").cast("string")) for name in CLASHING})
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        got = stage(spark, docs, small)
+        assert got.columns == docs.columns
+        found = got.collect()
+        assert bool(found) == bool(rows)
+        assert all(r[name] == f"{name}{r['doc_id']}" for r in found for name in CLASHING)
+
+
+def test_operators_take_columns_named_like_their_own(make_documents):
+    docs = make_documents([(i, f"{i} words here", "a") for i in range(4)]).withColumns({"doc": F.lit("x"), "last0": F.lit("y"), "_key": F.lit("z")})
+    assert {(r["doc"], r["last0"]) for r in passages.without_repeats(docs).collect()} == {("x", "y")}
+    mixed = mixing.mix(docs.withColumn("size", F.lit(3)), "source", "size", ["doc_id"]).collect()
+    assert {(r["last0"], r["_key"]) for r in mixed} == {("y", "z")} and sum(r["copies"] for r in mixed) == 6
