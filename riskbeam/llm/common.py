@@ -166,13 +166,18 @@ def shingles(words: Words, size: int = SHINGLE_WORDS) -> tuple[np.ndarray, np.nd
 
 
 def text_groups(texts: pa.Array, most: int = GROUP_BYTES) -> Iterator[pa.Array]:
-    """Cut a batch of texts into runs of at most ``most`` bytes."""
+    """Cut a batch of texts into runs of at most ``most`` bytes.
+
+    After the last one, memory that Arrow keeps for reuse goes back to the
+    system, as a worker lives on between steps beside Spark's own heap.
+    """
     _, offsets = text_buffers(texts)
     at = 0
     while at < len(texts):
         end = max(at + 1, int(np.searchsorted(offsets, offsets[at] + most, "right")) - 1)
         yield texts.slice(at, end - at)
         at = end
+    pa.default_memory_pool().release_unused()
 
 
 def whole_groups(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.Table]:

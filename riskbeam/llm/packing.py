@@ -166,6 +166,7 @@ def _pieces(batches: Iterator[pa.RecordBatch], tokenizer: str, capacity: int, en
             yield pa.RecordBatch.from_arrays(
                 [pa.array(v, t) for v, t in zip(zip(*rows), kinds)],
                 names=["part", "doc_id", "piece", "start", "length", "ids_crc32", "rank_in_part"])
+        pa.default_memory_pool().release_unused()
 
 
 def pack(docs: DataFrame, tokenizer: str, id_col: str = "doc_id", text_col: str = "text", capacity: int = SEQUENCE_IDS, end_id: int = END_ID) -> DataFrame:
