@@ -306,35 +306,27 @@ def holdout_evaluation(spark: SparkSession, root: str) -> DataFrame:
 
 def _fold_aucs(rows: DataFrame, fold: int) -> list[float]:
     """ROC areas on one held-out fold for every penalty; encodings are fitted on the training folds only."""
-    train = rows.filter(F.col(S.ID) % FOLDS != fold)
-    test = rows.filter(F.col(S.ID) % FOLDS == fold)
+    spark = rows.sparkSession
+    train = M.with_label(rows.filter(F.col(S.ID) % FOLDS != fold))
+    test = M.with_label(rows.filter(F.col(S.ID) % FOLDS == fold))
     encoder = M.fit_features(train, handle_invalid="skip")
-    fitted_train = encoder.transform(M.with_label(train)).select("features", "label").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    fitted_test = encoder.transform(M.with_label(test)).select("features", "label").persist(
-        StorageLevel.MEMORY_AND_DISK)
-    try:
+    with workspace.passing_folder(spark, "fold-features") as folder:
+        fitted_train = workspace.stored_in(encoder.transform(train).select("features", "label"), f"{folder}/train")
+        fitted_test = workspace.stored_in(encoder.transform(test).select("features", "label"), f"{folder}/test")
         aucs = []
         for p in CV_PENALTIES:
             lr = M.fit_to_tolerance(M.classifier(reg_param=p), fitted_train)
             aucs.append(evaluation.roc_auc(M.probability_of_default(lr.transform(fitted_test))))
         return aucs
-    finally:
-        fitted_train.unpersist()
-        fitted_test.unpersist()
 
 
 def cross_validated_penalty(spark: SparkSession, root: str) -> DataFrame:
     """Mean ROC area over five folds (fold = id % 5) for each penalty; the best is marked.
 
-    The folds are fitted concurrently; each submits its own Spark jobs.
+    One fold is fitted after the other, so that only one fold's features take up room at a time.
     """
-    rows = training_rows(spark, root).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        with ThreadPoolExecutor(max_workers=FOLDS) as pool:
-            per_fold = list(pool.map(lambda f: _fold_aucs(rows, f), range(FOLDS)))
-    finally:
-        rows.unpersist()
+    rows = workspace.cut_lineage(training_rows(spark, root))
+    per_fold = [_fold_aucs(rows, f) for f in range(FOLDS)]
     results = [(float(p), sum(f[i] for f in per_fold) / FOLDS) for i, p in enumerate(CV_PENALTIES)]
     best = max(results, key=lambda r: (r[1], -r[0]))[0]
     return spark.createDataFrame([(p, a, p == best) for p, a in results],

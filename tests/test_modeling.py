@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import time
 
 import numpy as np
 import pytest
@@ -146,3 +147,18 @@ def test_cross_validation_fits_as_long_as_other_models(spark, small, monkeypatch
     monkeypatch.setattr(modeling, "CV_PENALTIES", modeling.CV_PENALTIES[:1])
     modeling._fold_aucs(modeling.training_rows(spark, small), 0)
     assert [(m.getMaxIter(), m.getTol()) for m in made] == [(M.MAX_ITER, M.TOLERANCE)]
+
+
+def test_cross_validation_keeps_the_features_of_one_fold_at_a_time(spark, small, monkeypatch):
+    running, most = [], []
+
+    def fold_aucs(rows, fold):
+        running.append(fold)
+        time.sleep(0.1)
+        most.append(len(running))
+        running.remove(fold)
+        return [0.5] * len(modeling.CV_PENALTIES)
+
+    monkeypatch.setattr(modeling, "_fold_aucs", fold_aucs)
+    assert modeling.cross_validated_penalty(spark, small).count() == len(modeling.CV_PENALTIES)
+    assert most == [1] * modeling.FOLDS
