@@ -22,8 +22,7 @@ def clean_applications(spark: SparkSession, root: str, where: Column | None = No
     gives the same rows before or after deduplication; applying ``where`` first
     lets Parquet skip data and shrinks the deduplicating shuffle.
     """
-    apps = tables.applications(spark, root)
-    return dedupe.dedupe_applications(apps if where is None else apps.filter(where))
+    return dedupe.dedupe_applications(tables.applications(spark, root), where=where)
 
 
 def with_age_band(df: DataFrame) -> DataFrame:
@@ -138,7 +137,7 @@ def working_set_any_rows(spark: SparkSession, root: str, n: int = S.EXPLORATION_
 def applications_with(spark: SparkSession, root: str, ids: DataFrame) -> DataFrame:
     """The applications of a bounded set of ids, which is sent to the table, so that only their rows are shuffled."""
     picked = tables.applications(spark, root).join(F.broadcast(ids), S.ID, "left_semi")
-    return dedupe.dedupe_applications(picked)
+    return picked.dropDuplicates([S.ID])
 
 
 def feature_columns(spark: SparkSession, root: str) -> DataFrame:
