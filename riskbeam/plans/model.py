@@ -9,7 +9,6 @@ saved model scores raw, unlabelled rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.feature import (
@@ -96,18 +95,17 @@ def with_label(df: DataFrame) -> DataFrame:
 
 def fit(train: DataFrame, reg_param: float = S.DEFAULT_REG_PARAM, threshold: float = S.DEFAULT_THRESHOLD,
         max_iter: int = MAX_ITER, tol: float = TOLERANCE, handle_invalid: str = "error") -> PipelineModel:
-    """Fit the whole pipeline on usable labelled rows.
+    """Fit the whole pipeline on usable labelled rows, which should come from a stored table.
 
-    The rows are persisted for the indexer pass and the optimizer's passes and
-    released afterwards; a lost executor recomputes its partitions.
+    The features are assembled and stored once, as the classifier reads them
+    several times; the rows themselves take up no memory.
     """
-    rows = with_label(train).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        encoder = fit_features(rows, handle_invalid)
-        fitted = fit_to_tolerance(classifier(reg_param, threshold, max_iter, tol), encoder.transform(rows))
-        return PipelineModel([*encoder.stages, fitted])
-    finally:
-        rows.unpersist()
+    rows = with_label(train)
+    encoder = fit_features(rows, handle_invalid)
+    with workspace.passing_folder(train.sparkSession, "training-features") as folder:
+        features = workspace.stored_in(encoder.transform(rows).select("features", "label"), folder)
+        fitted = fit_to_tolerance(classifier(reg_param, threshold, max_iter, tol), features)
+    return PipelineModel([*encoder.stages, fitted])
 
 
 def fit_logistic(df: DataFrame, max_iter: int = MAX_ITER, reg_param: float = S.DEFAULT_REG_PARAM,

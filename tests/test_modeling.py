@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from riskbeam import schema as S
+from riskbeam import workspace
 from riskbeam.operators import evaluation
 from riskbeam.plans import model as M
 from riskbeam.plans import modeling
@@ -162,3 +163,13 @@ def test_cross_validation_keeps_the_features_of_one_fold_at_a_time(spark, small,
     monkeypatch.setattr(modeling, "_fold_aucs", fold_aucs)
     assert modeling.cross_validated_penalty(spark, small).count() == len(modeling.CV_PENALTIES)
     assert most == [1] * modeling.FOLDS
+
+
+def test_a_fit_stores_its_features_once_and_keeps_no_rows_in_memory(spark, small, monkeypatch):
+    rows = workspace.cut_lineage(modeling.training_rows(spark, small))
+    held = lambda: spark.sparkContext._jsc.getPersistentRDDs().size()
+    before, seen, fit = held(), [], M.fit_to_tolerance
+    monkeypatch.setattr(M, "fit_to_tolerance", lambda lr, data: seen.append((data.columns, len(data.inputFiles()) > 0, held())) or fit(lr, data))
+    model = M.fit(rows)
+    assert seen == [(["features", "label"], True, before)]
+    assert M.score(model, M.with_label(rows)).count() == rows.count()
