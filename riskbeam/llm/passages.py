@@ -12,15 +12,18 @@ in a thousand documents gives a thousand links.  The stretches of each pair of
 documents are then aligned, and what is not alike is dropped.
 
 The earliest document may hold only a common phrase of a passage that later ones
-share.  All documents that met it there then offer each 50 words around the
-phrase by their exact hash, and equal offers meet.  So there are two meetings
-whatever the number of documents: exact copies are always found, and near copies
-unless all min-hashes of both lie in a phrase that an earlier document has too.
+share, or be less alike than they are.  All documents that met it there then meet
+once more, by the min-hashes of those shingles that the earlier document lacks.
+What meets another unlike document there offers each 50 words by their exact
+hash, and equal offers meet.  So there are three meetings whatever the number of
+documents.  Near copies are lost only where all min-hashes of both lie in phrases
+that two unlike earlier documents have.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +39,11 @@ PASSAGE_SHINGLES = PASSAGE_WORDS - common.SHINGLE_WORDS + 1
 SIMILARITY = 0.8
 #: Two passages of the least similarity share a min-hash with that probability, so three hashes miss 0.8 % of them.
 HASHES = 3
+#: What an earlier document lacks of two near copies may be a small part of them and less alike, which takes more hashes.
+LACKING_HASHES = 8
 
 WINDOW_SCHEMA = "doc long, signature long, first int, last int"
-#: A passage with its ``original``, or 50 words offered under their ``signature``.
+#: A passage with its ``original``, or a window offered under its ``signature``.
 FOUND_SCHEMA = "doc long, first int, last int, original long, signature long"
 
 
@@ -65,14 +70,15 @@ def whole_stretches(counts: np.ndarray, width: int) -> np.ndarray:
     return np.arange(room.sum()) + np.repeat(np.cumsum(counts) - counts - (np.cumsum(room) - room), room)
 
 
-def compact_windows(hashes: np.ndarray, counts: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def compact_windows(hashes: np.ndarray, begins: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Windows of the Cartesian trees of several sequences in which ``width`` items or more share their smallest hash.
 
+    ``begins`` are the places where the stretches of ``width`` items begin that count.
+
     A node can hold ``width`` items just if it is the smallest of some, so the
     nodes are read off the minima of all stretches of that length.  Returns the
     smallest hash, the first item and the end of each window.
     """
-    begins = whole_stretches(counts, width)
     if not len(begins):
         return np.zeros(0, np.uint64), begins, begins
     least = stretch_minima(hashes, width)[begins]
@@ -98,8 +104,9 @@ def _windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for group in common.text_groups(batch.column(1)):
             words = common.hash_words(group)
             found, counts = common.shingles(words)
+            begins = whole_stretches(counts, PASSAGE_SHINGLES)
             for seed in range(HASHES):
-                signature, first, end = compact_windows(common.mix(found, seed + 1), counts, PASSAGE_SHINGLES)
+                signature, first, end = compact_windows(common.mix(found, seed + 1), begins, PASSAGE_SHINGLES)
                 own, left, right = _covered_bytes(words, counts, first, end)
                 order = np.lexsort([signature, own])
                 own, signature = own[order], signature[order]
@@ -124,27 +131,34 @@ def alike_stretches(alike: np.ndarray, least: int, share: float) -> list[tuple[i
     return [(b, e) for b, e, _ in kept if e - b >= least]
 
 
-def _open_places(mine: np.ndarray, counts: np.ndarray, others: np.ndarray, alike: np.ndarray, kept: np.ndarray, least: float) -> np.ndarray:
-    """Where passages begin that met the earlier document by a min-hash, but are not a copy of it by themselves.
+def _open_places(counts: np.ndarray, others: np.ndarray, alike: np.ndarray, kept: np.ndarray, least: float) -> np.ndarray:
+    """Where passages begin that share something with the earlier document, but are not a copy of it by themselves.
 
-    Only texts whose signatures ``others`` have too can find an equal one.
+    Only texts whose signatures ``others`` have too can find another partner.
     """
     width = PASSAGE_SHINGLES
     begins = whole_stretches(counts, width)
     begins = begins[np.repeat(others, np.maximum(counts - width + 1, 0))]
     if not len(begins):
         return begins
-    # The lowest bit of a minimum tells whether the earlier document has that shingle.
-    one, met = np.uint64(1), np.zeros(len(begins), bool)
-    for seed in range(HASHES):
-        marked = common.mix(mine, seed + 1) & ~one | alike.astype(np.uint64)
-        met |= (stretch_minima(marked, width)[begins] & one).astype(bool)
     inside = lambda marks: (total := np.concatenate([[0], np.cumsum(marks)]))[begins + width] - total[begins]
     copied = alike[begins] & alike[begins + width - 1] & (inside(alike) >= least) & (inside(kept) == width)
-    return begins[met & ~copied]
+    return begins[(inside(alike) > 0) & ~copied]
+
+
+def _offered(mine: np.ndarray, alike: np.ndarray, places: np.ndarray, exact: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Offers of the passages that begin at ``places``: each by its exact hash, or windows by the min-hashes of what is not ``alike``."""
+    if exact:
+        yield stretch_hashes(mine, PASSAGE_SHINGLES)[places], places, places + PASSAGE_SHINGLES
+        return
+    none = np.uint64(2**64 - 1)
+    for seed in range(LACKING_HASHES):
+        signature, first, end = compact_windows(np.where(alike, none, common.mix(mine, seed + 1)), places, PASSAGE_SHINGLES)
+        some = signature != none
+        yield signature[some], first[some], end[some]
 
 
-def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verified(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.RecordBatch]:
     """Keep what is alike in the two stretches of each pair, as bytes of the later document, and offer the passages left open.
 
     Two passages of equal length with a Jaccard similarity of s share the part 2s / (1 + s) of their shingles.
@@ -179,9 +193,10 @@ def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if spans:
                 yield found(*np.array(spans, np.int64).T, None)
             others = some.column("others").to_numpy(zero_copy_only=False)
-            places = _open_places(mine, counts, others, alike, kept, share * PASSAGE_SHINGLES)
+            places = _open_places(counts, others, alike, kept, share * PASSAGE_SHINGLES)
             if len(places):
-                yield found(places, places + PASSAGE_SHINGLES, stretch_hashes(mine, PASSAGE_SHINGLES)[places])
+                for signature, first, end in _offered(mine, alike, places, exact):
+                    yield found(first, end, signature)
 
 
 def _meetings(windows: DataFrame) -> DataFrame:
@@ -199,8 +214,8 @@ def _pairs(windows: DataFrame, earliest: DataFrame) -> DataFrame:
     )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
-    """Compare the stretches of all pairs: the passages found and those offered."""
+def _compared(pairs: DataFrame, texts: DataFrame, exact: bool) -> DataFrame:
+    """Compare the stretches of all pairs: the passages found and those offered, ``exact`` or by what the earlier document lacks."""
     # Both stretches of a pair are asked for at once, so that the texts are shuffled a single time.
     asked = pairs.select("doc", "original", "first", "others", F.explode(F.array(
         F.struct(F.col("doc").alias("of"), F.col("first").alias("begin"), F.col("last").alias("end")),
@@ -210,7 +225,7 @@ def _compared(pairs: DataFrame, texts: DataFrame) -> DataFrame:
         "doc", "original", "first", "others", (F.col("part.of") == F.col("doc")).alias("own"), stretch.alias("stretch"))
     both = cut.groupBy("doc", "original", "first", "others").agg(
         F.max(F.when(F.col("own"), F.col("stretch"))).alias("stretch"), F.max(F.when(~F.col("own"), F.col("stretch"))).alias("other"))
-    return both.mapInArrow(_verified, FOUND_SCHEMA)
+    return both.mapInArrow(partial(_verified, exact=exact), FOUND_SCHEMA)
 
 
 def _equal_offers(offers: DataFrame) -> DataFrame:
@@ -242,9 +257,13 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
             windows = common.written(texts.select("doc", "text").mapInArrow(_windows, WINDOW_SCHEMA), f"{met}/windows")
             earliest = common.written(_meetings(windows), f"{met}/earliest")
             pairs = common.written(_pairs(windows, earliest), f"{compared}/pairs")
-        found = common.written(_compared(pairs, texts), f"{compared}/found")
-        copies = _equal_offers(found.filter("signature IS NOT NULL").select("doc", "signature", "first", "last"))
-        return common.stored(found.filter("signature IS NULL").drop("signature").union(copies), "repeated-passages")
+        found = common.written(_compared(pairs, texts, exact=False), f"{compared}/found")
+        offers = found.filter("signature IS NOT NULL").select("doc", "signature", "first", "last")
+        more = common.written(_pairs(offers, _meetings(offers)), f"{compared}/more-pairs")
+        again = common.written(_compared(more, texts, exact=True), f"{compared}/found-again")
+        copies = _equal_offers(again.filter("signature IS NOT NULL").select("doc", "signature", "first", "last"))
+        passages = found.union(again).filter("signature IS NULL").drop("signature")
+        return common.stored(passages.union(copies), "repeated-passages")
 
 
 def _merged(spans: str):

@@ -89,6 +89,19 @@ def test_passages_around_a_common_phrase_are_cut(make_documents):
     assert [i for i in range(2, 120, 3) if len(got[i].split()) != 140] == []
 
 
+def test_near_copies_around_a_common_phrase_are_cut(make_documents):
+    """As above, but the later two differ in a word on either side, 49 words apart, so that no 50 words in a row are equal."""
+    rng = np.random.default_rng(15)
+    rows, around = [], lambda p: " ".join([*prose(rng, 70), *p, *prose(rng, 70)])
+    for i in range(60):
+        phrase, left, right = prose(rng, 35), prose(rng, 15), prose(rng, 15)
+        changed = [*left[:7], "unlike", *left[8:], *phrase, *right[:7], "other", *right[8:]]
+        rows += [(3 * i + n, around(p), "s") for n, p in enumerate([phrase, [*left, *phrase, *right], changed])]
+    got = {r["doc_id"]: r["text"] for r in passages.without_repeats(make_documents(rows).coalesce(1)).collect()}
+    assert all(got[i] == t for i, t, _ in rows if i % 3 < 2)
+    assert [i for i in range(2, 180, 3) if len(got[i].split()) > 155] == []
+
+
 def test_every_repeated_passage_is_found_and_no_other(spark, make_documents):
     """Texts cut from a few common ones at any place, held against all 50 words in a row of all earlier texts."""
     rng = np.random.default_rng(14)
