@@ -12,6 +12,7 @@ from pyspark.sql import types as T
 
 from riskbeam.schema import LAYOUT_SCHEMA
 from riskbeam.streaming import requests as rq
+from riskbeam.streaming.common import FILES_PER_DAY
 from riskbeam.streaming.merged import merged_table
 
 UTC = dt.timezone.utc
@@ -68,6 +69,18 @@ def test_daily_counts_count_redeliveries_once_and_late_rows_in_their_day(spark):
     assert rq.daily_counts(spark, out).filter(F.col("requests") > 2).count() == 0
 
 
+def test_a_batch_adds_few_files_to_a_day(spark):
+    base = tempfile.mkdtemp(prefix="few-")
+    landing, out = f"{base}/landing", f"{base}/out"
+    os.makedirs(landing)
+    # Made-up requests of two days, so many that every task has some of each day.
+    land(spark, landing, [(i, i, t(1 + i % 2), t(3), "web", 1.0) for i in range(400)], 1)
+    rq.daily_counts_stream(spark, landing, spark.createDataFrame([], SCHEMA).schema, out, f"{base}/ckpt")
+    seen = spark.read.parquet(f"{out}/seen")
+    assert sorted(r["count"] for r in seen.groupBy("day").count().collect()) == [200, 200]
+    assert len(seen.inputFiles()) <= 2 * FILES_PER_DAY
+
+
 @pytest.mark.parametrize("files_per_trigger", [1, 5])
 def test_old_files_and_late_redeliveries_count_once(spark, files_per_trigger):
     base = tempfile.mkdtemp(prefix="old-")
