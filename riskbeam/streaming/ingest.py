@@ -19,8 +19,11 @@ LINE_SCHEMA = T.StructType([
 
 def ingest_lines(spark: SparkSession, landing: str, out: str, checkpoint: str, files_per_trigger: int = 1):
     """Append the typed rows of newly landed line files to ``out/outcome=typed`` and their malformed lines
-    to ``out/outcome=quarantine``; each file is processed exactly once across restarts."""
-    lines = read_landing(spark, landing, LINE_SCHEMA, files_per_trigger)
+    to ``out/outcome=quarantine``; each file is processed exactly once across restarts.
+
+    A landed file is often a single piece to Spark, so its lines are dealt out to all cores before they are parsed.
+    """
+    lines = read_landing(spark, landing, LINE_SCHEMA, files_per_trigger).repartition(spark.sparkContext.defaultParallelism)
     return append_to_table(csv_lines.split_outcomes(csv_lines.parse_lines(lines)), out, checkpoint, ["outcome"])
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskbeam.schema import LAYOUT_SCHEMA
+from riskbeam.streaming import ingest
 from riskbeam.streaming import requests as rq
 from riskbeam.streaming.common import FILES_PER_DAY
 from riskbeam.streaming.merged import merged_table
@@ -81,6 +82,17 @@ def test_a_batch_adds_few_files_to_a_day(spark):
     assert len(seen.inputFiles()) <= 2 * FILES_PER_DAY
 
 
+def test_lines_of_one_file_are_parsed_by_several_tasks(spark):
+    base = tempfile.mkdtemp(prefix="lines-")
+    # Made-up lines: each has the layout's number of fields, all of them empty.
+    lines = [("a.csv", i, "," * (len(LAYOUT_SCHEMA) - 1)) for i in range(100)]
+    spark.createDataFrame(lines, ingest.LINE_SCHEMA).coalesce(1).write.parquet(f"{base}/landing")
+    ingest.ingest_lines(spark, f"{base}/landing", f"{base}/out", f"{base}/ckpt")
+    rows = ingest.ingested_rows(spark, f"{base}/out")
+    assert sorted(r.line_no for r in rows.collect()) == list(range(100))
+    assert rows.select(F.input_file_name()).distinct().count() > 1
+
+
 @pytest.mark.parametrize("files_per_trigger", [1, 5])
 def test_old_files_and_late_redeliveries_count_once(spark, files_per_trigger):
     base = tempfile.mkdtemp(prefix="old-")
