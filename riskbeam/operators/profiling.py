@@ -70,9 +70,15 @@ def missing_report(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
     )
 
 
+def _spread(x: Column) -> Column:
+    """Sample standard deviation; exactly 0 for equal values, whose partial means may differ by rounding."""
+    equal = (F.max(x).cast("double") - F.min(x).cast("double") == 0) & (F.count(x) > 1)
+    return F.when(equal, F.lit(0.0)).otherwise(F.stddev_samp(x))
+
+
 def _stats(c: Column) -> list[Column]:
     x = c.cast("double")
-    return [F.count(x), F.avg(x), F.stddev_samp(x), F.min(x), F.max(x)]
+    return [F.count(x), F.avg(x), _spread(x), F.min(x), F.max(x)]
 
 
 STAT_FIELDS = ["count", "mean", "stddev", "min", "max"]
@@ -106,7 +112,7 @@ def numeric_profile(df: DataFrame, cols: list[str] = S.NUMERIC_COLUMNS) -> DataF
     x = F.col("x")
     profiled = _long_numbers(df, cols).groupBy("column_name").agg(
         F.count(x).alias("count"), F.count_if(x.isNull()).alias("nulls"), F.avg(x).alias("mean"),
-        F.stddev_samp(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
+        _spread(x).alias("stddev"), F.min(x).alias("min"), F.max(x).alias("max"))
     # A table without rows still has a row for each column.
     named = df.sparkSession.range(1).select(F.explode(F.array(*map(F.lit, cols))).alias("column_name"))
     return named.join(F.broadcast(profiled), "column_name", "left").fillna(0, ["count", "nulls"])
@@ -116,7 +122,7 @@ def describe_by_class(df: DataFrame, cols: list[str], target: str = S.TARGET) ->
     """describe_columns of each column within each class of ``target``, in one grouped pass."""
     x = F.col("x")
     return _long_numbers(df, cols, [target]).groupBy("column_name", target).agg(
-        F.count(x).alias("count"), F.avg(x).alias("mean"), F.stddev_samp(x).alias("stddev"),
+        F.count(x).alias("count"), F.avg(x).alias("mean"), _spread(x).alias("stddev"),
         F.min(x).alias("min"), F.max(x).alias("max"))
 
 
