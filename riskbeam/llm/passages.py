@@ -13,17 +13,18 @@ documents are then aligned, and what is not alike is dropped.
 
 The earliest document may hold only a common phrase of a passage that later ones
 share, or be less alike than they are.  All documents that met it there then meet
-once more, by the min-hashes of those shingles that the earlier document lacks.
-What meets another unlike document there offers each 50 words by their exact
-hash, and equal offers meet.  So there are three meetings whatever the number of
-documents.  Near copies are lost only where all min-hashes of both lie in phrases
-that two unlike earlier documents have.
+again, by the min-hashes of those shingles that the earlier document lacks.  Who
+meets another unlike document there goes on without its phrases too, until nobody
+meets anybody new.  Each meeting takes phrases away from a document, so they end,
+and each gives one link for a document, however many share a phrase.  What is
+still open after the second meeting also offers each 50 words by their exact hash,
+so that exact copies meet whatever phrases were taken away from either.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -43,8 +44,10 @@ HASHES = 3
 LACKING_HASHES = 8
 
 WINDOW_SCHEMA = "doc long, signature long, first int, last int"
-#: A passage with its ``original``, or a window offered under its ``signature``.
-FOUND_SCHEMA = "doc long, first int, last int, original long, signature long"
+#: A passage with its ``original``; a window offered under its ``signature``, which may be that of the ``whole`` passage; or, with
+#: neither, a phrase of an unlike earlier document, by the bytes where its first and last shingle begin.
+FOUND_SCHEMA = "doc long, first int, last int, original long, signature long, whole boolean"
+PHRASES = "array<struct<first:int,last:int>>"
 
 
 def stretch_minima(hashes: np.ndarray, width: int) -> np.ndarray:
@@ -146,19 +149,31 @@ def _open_places(counts: np.ndarray, others: np.ndarray, alike: np.ndarray, kept
     return begins[(inside(alike) > 0) & ~copied]
 
 
-def _offered(mine: np.ndarray, alike: np.ndarray, places: np.ndarray, exact: bool) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Offers of the passages that begin at ``places``: each by its exact hash, or windows by the min-hashes of what is not ``alike``."""
-    if exact:
-        yield stretch_hashes(mine, PASSAGE_SHINGLES)[places], places, places + PASSAGE_SHINGLES
-        return
+def _offered(mine: np.ndarray, met: np.ndarray, places: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """Windows around the passages that begin at ``places``, by the min-hashes of the shingles that are not ``met`` yet."""
     none = np.uint64(2**64 - 1)
     for seed in range(LACKING_HASHES):
-        signature, first, end = compact_windows(np.where(alike, none, common.mix(mine, seed + 1)), places, PASSAGE_SHINGLES)
+        signature, first, end = compact_windows(np.where(met, none, common.mix(mine, seed + 1)), places, PASSAGE_SHINGLES)
         some = signature != none
         yield signature[some], first[some], end[some]
 
 
-def _verified(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.RecordBatch]:
+def _in_phrases(phrases: pa.ListArray, own: np.ndarray, begins: np.ndarray) -> np.ndarray:
+    """Whether the shingles that begin at the bytes ``begins`` of the texts ``own`` lie in one of the phrases of their text."""
+    spans, text = phrases.flatten(), np.repeat(np.arange(len(phrases)), phrases.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+    place = lambda text, byte: text.astype(np.int64) << 32 | byte
+    first, last = (np.sort(place(text, spans.field(f).to_numpy(zero_copy_only=False))) for f in ("first", "last"))
+    at = place(own, begins)
+    return np.searchsorted(first, at, "right") > np.searchsorted(last, at, "left")
+
+
+def _runs(marks: np.ndarray, own: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """First and last items of all runs of marked items that belong to one text."""
+    joined = marks[1:] & marks[:-1] & (own[1:] == own[:-1])
+    return np.flatnonzero(marks & ~np.append(False, joined)[: len(marks)]), np.flatnonzero(marks & ~np.append(joined, False)[: len(marks)])
+
+
+def _verified(batches: Iterator[pa.RecordBatch], whole: bool) -> Iterator[pa.RecordBatch]:
     """Keep what is alike in the two stretches of each pair, as bytes of the later document, and offer the passages left open.
 
     Two passages of equal length with a Jaccard similarity of s share the part 2s / (1 + s) of their shingles.
@@ -181,22 +196,29 @@ def _verified(batches: Iterator[pa.RecordBatch], exact: bool) -> Iterator[pa.Rec
                     spans.append((text + begin, text + end))
                     kept[text + begin : text + end] = True
 
-            def found(first: np.ndarray, end: np.ndarray, signature: np.ndarray | None) -> pa.RecordBatch:
-                own, left, right = _covered_bytes(words, counts, first, end)
-                offset, rows = some.column("first").to_numpy()[own], pa.array(own)
-                original = some.column("original").take(rows) if signature is None else pa.nulls(len(own), pa.int64())
-                signed = pa.nulls(len(own), pa.int64()) if signature is None else pa.array(signature.view(np.int64))
+            def found(own: np.ndarray, left: np.ndarray, right: np.ndarray, signature: np.ndarray | None = None, copied=False, exact=False) -> pa.RecordBatch:
+                offset, rows, none = some.column("first").to_numpy()[own], pa.array(own), pa.nulls(len(own), pa.int64())
                 return pa.RecordBatch.from_arrays(
-                    [some.column("doc").take(rows), pa.array(offset + left, pa.int32()), pa.array(offset + right, pa.int32()), original, signed],
-                    names=["doc", "first", "last", "original", "signature"])
+                    [some.column("doc").take(rows), pa.array(offset + left, pa.int32()), pa.array(offset + right, pa.int32()),
+                     some.column("original").take(rows) if copied else none, none if signature is None else pa.array(signature.view(np.int64)),
+                     pa.array(np.full(len(own), exact))],
+                    names=["doc", "first", "last", "original", "signature", "whole"])
 
             if spans:
-                yield found(*np.array(spans, np.int64).T, None)
+                yield found(*_covered_bytes(words, counts, *np.array(spans, np.int64).T), copied=True)
             others = some.column("others").to_numpy(zero_copy_only=False)
             places = _open_places(counts, others, alike, kept, share * PASSAGE_SHINGLES)
-            if len(places):
-                for signature, first, end in _offered(mine, alike, places, exact):
-                    yield found(first, end, signature)
+            if not len(places):
+                continue
+            every = np.arange(len(mine))
+            own, left, _ = _covered_bytes(words, counts, every, every + 1)
+            met = alike | _in_phrases(some.column("phrases"), own, some.column("first").to_numpy()[own] + left)
+            for signature, first, end in _offered(mine, met, places):
+                yield found(*_covered_bytes(words, counts, first, end), signature)
+            if whole:
+                yield found(*_covered_bytes(words, counts, places, places + PASSAGE_SHINGLES), stretch_hashes(mine, PASSAGE_SHINGLES)[places], exact=True)
+            begins, ends = _runs(alike & np.isin(own, own[places]), own)
+            yield found(own[begins], left[begins], left[ends])
 
 
 def _meetings(windows: DataFrame) -> DataFrame:
@@ -214,18 +236,29 @@ def _pairs(windows: DataFrame, earliest: DataFrame) -> DataFrame:
     )
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, exact: bool) -> DataFrame:
-    """Compare the stretches of all pairs: the passages found and those offered, ``exact`` or by what the earlier document lacks."""
+def _compared(pairs: DataFrame, texts: DataFrame, phrases: DataFrame | None = None, whole: bool = False) -> DataFrame:
+    """Compare the stretches of all pairs: the passages found, and windows offered by what the earlier documents lack.
+
+    ``phrases`` are those of unlike documents that each ``doc`` met before.
+    With ``whole``, open passages are offered by their exact hash too.
+    """
     # Both stretches of a pair are asked for at once, so that the texts are shuffled a single time.
     asked = pairs.select("doc", "original", "first", "others", F.explode(F.array(
         F.struct(F.col("doc").alias("of"), F.col("first").alias("begin"), F.col("last").alias("end")),
         F.struct(F.col("original").alias("of"), F.col("other_first").alias("begin"), F.col("other_last").alias("end")))).alias("part"))
     stretch = F.substring(F.encode("text", "utf-8"), F.col("part.begin") + 1, F.col("part.end") - F.col("part.begin"))
-    cut = asked.join(texts.select(F.col("doc").alias("text_of"), "text"), F.col("part.of") == F.col("text_of")).select(
-        "doc", "original", "first", "others", (F.col("part.of") == F.col("doc")).alias("own"), stretch.alias("stretch"))
+    known = texts.select(F.col("doc").alias("text_of"), "text")
+    if phrases is None:
+        known = known.withColumn("phrases", F.lit(None).cast(PHRASES))
+    else:
+        known = known.join(phrases.withColumnRenamed("doc", "text_of"), "text_of", "left")
+    near = F.filter("phrases", lambda p: (p["last"] >= F.col("part.begin")) & (p["first"] < F.col("part.end")))
+    cut = asked.join(known, F.col("part.of") == F.col("text_of")).select(
+        "doc", "original", "first", "others", (F.col("part.of") == F.col("doc")).alias("own"), stretch.alias("stretch"), near.alias("phrases"))
     both = cut.groupBy("doc", "original", "first", "others").agg(
-        F.max(F.when(F.col("own"), F.col("stretch"))).alias("stretch"), F.max(F.when(~F.col("own"), F.col("stretch"))).alias("other"))
-    return both.mapInArrow(partial(_verified, exact=exact), FOUND_SCHEMA)
+        F.max(F.when(F.col("own"), F.col("stretch"))).alias("stretch"), F.max(F.when(~F.col("own"), F.col("stretch"))).alias("other"),
+        F.max(F.when(F.col("own"), F.col("phrases"))).alias("phrases"))
+    return both.mapInArrow(partial(_verified, whole=whole), FOUND_SCHEMA)
 
 
 def _equal_offers(offers: DataFrame) -> DataFrame:
@@ -257,12 +290,19 @@ def repeated_passages(texts: DataFrame) -> DataFrame:
             windows = common.written(texts.select("doc", "text").mapInArrow(_windows, WINDOW_SCHEMA), f"{met}/windows")
             earliest = common.written(_meetings(windows), f"{met}/earliest")
             pairs = common.written(_pairs(windows, earliest), f"{compared}/pairs")
-        found = common.written(_compared(pairs, texts, exact=False), f"{compared}/found")
-        offers = found.filter("signature IS NOT NULL").select("doc", "signature", "first", "last")
-        more = common.written(_pairs(offers, _meetings(offers)), f"{compared}/more-pairs")
-        again = common.written(_compared(more, texts, exact=True), f"{compared}/found-again")
-        copies = _equal_offers(again.filter("signature IS NOT NULL").select("doc", "signature", "first", "last"))
-        passages = found.union(again).filter("signature IS NULL").drop("signature")
+        rounds = [common.written(_compared(pairs, texts), f"{compared}/found")]
+        while True:
+            offers = rounds[-1].filter("signature IS NOT NULL AND NOT whole").select("doc", "signature", "first", "last")
+            more = common.written(_pairs(offers, _meetings(offers)), f"{compared}/pairs-{len(rounds)}")
+            if more.isEmpty():
+                break
+            met = reduce(DataFrame.union, rounds).filter("original IS NULL AND signature IS NULL")
+            phrases = met.groupBy("doc").agg(F.sort_array(F.collect_set(F.struct("first", "last"))).alias("phrases"))
+            phrases = phrases.select("doc", _merged("phrases").alias("phrases"))
+            rounds.append(common.written(_compared(more, texts, phrases, whole=len(rounds) == 1), f"{compared}/found-{len(rounds)}"))
+        found = reduce(DataFrame.union, rounds)
+        copies = _equal_offers(found.filter("whole AND signature IS NOT NULL").select("doc", "signature", "first", "last"))
+        passages = found.filter("original IS NOT NULL").select("doc", "first", "last", "original")
         return common.stored(passages.union(copies), "repeated-passages")
 
 

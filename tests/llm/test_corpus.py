@@ -102,6 +102,20 @@ def test_near_copies_around_a_common_phrase_are_cut(make_documents):
     assert [i for i in range(2, 180, 3) if len(got[i].split()) > 155] == []
 
 
+def test_near_copies_are_found_behind_several_unlike_documents(spark):
+    """Three earlier documents have ever more of each passage, and its copy differs in a word, so that no 50 words in a row are equal."""
+    rng = np.random.default_rng(16)
+    rows, around = [], lambda p: " ".join([*prose(rng, 70), *p, *prose(rng, 70)])
+    for i in range(400):
+        passage = prose(rng, 52)
+        copy = [*passage[:26], "unlike", *passage[27:]]
+        rows += [(5 * i + n, around(p)) for n, p in enumerate([passage[:12], passage[:24], passage[:44], passage, copy])]
+    docs = spark.createDataFrame(rows, "doc long, text string")
+    links = {(r["doc"], r["original"]) for r in passages.repeated_passages(docs).collect()}
+    assert links <= {(i + 4, i + 3) for i in range(0, 2000, 5)}
+    assert len(links) >= 0.99 * 400
+
+
 def test_every_repeated_passage_is_found_and_no_other(spark, make_documents):
     """Texts cut from a few common ones at any place, held against all 50 words in a row of all earlier texts."""
     rng = np.random.default_rng(14)
